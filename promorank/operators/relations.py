@@ -81,3 +81,17 @@ def eligible_pairs(customers: DataFrame, offers: DataFrame, day: dt.date) -> Dat
     return (cust.join(matched, join_cond, "inner")
             .select(cust["customer_id"], matched["offer_id"])
             .dropDuplicates(["customer_id", "offer_id"]))
+
+
+def expand_with(df: DataFrame, bounded: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with every row of a small, bounded table.
+
+    The bounded side (a calendar, the category taxonomy, a day's active offers)
+    is gathered into one array and attached through a one-row equi-join that
+    Spark broadcasts; an ``explode`` then yields the pairs next to each row, so
+    ``df`` is streamed once and never shuffled for it.
+    """
+    rows = bounded.agg(F.collect_list(F.struct(*bounded.columns)).alias("_rows"), F.lit(1).alias("_k"))
+    return (df.withColumn("_k", F.lit(1)).join(rows, "_k")
+            .select(*df.columns, F.explode("_rows").alias("_r"))
+            .select(*df.columns, *[F.col(f"_r.{c}").alias(c) for c in bounded.columns]))
