@@ -186,3 +186,55 @@ def top_n_recommendations_job(spark: SparkSession, root: str, day: dt.date | Non
             .dropDuplicates(["run_date", "customer_id", "offer_id"]))
     top = rank_within_customer(rows, n)
     return store_recommendations(spark, root, day, top)
+
+
+# --- DuckDB statements of the same results -------------------------------------------------
+
+NEXT_RUN_DATE_SQL = "(SELECT CAST(max(order_timestamp) AS DATE) + 1 FROM store_orders)"
+LATEST_SCORE_DATE_SQL = "(SELECT max(run_date) FROM offer_scores)"
+
+
+def _admits(scope: str, value: str) -> str:
+    return (f"({scope} IS NULL OR {scope} = '' "
+            f"OR coalesce(list_contains(string_split({scope}, ','), {value}), false))")
+
+
+ELIGIBLE_OFFER_PAIRS_SQL = f"""
+WITH a AS (SELECT * FROM offers WHERE start_date <= {NEXT_RUN_DATE_SQL} AND end_date >= {NEXT_RUN_DATE_SQL})
+SELECT DISTINCT c.customer_id, a.offer_id FROM customers c, a
+WHERE {_admits('a.business_type_scope', 'c.business_type')}
+  AND {_admits('a.business_subtype_scope', 'c.business_subtype')}
+  AND {_admits('a.loyalty_tier_scope', 'c.loyalty_tier')}
+  AND {_admits('a.store_scope', 'CAST(c.home_store_id AS VARCHAR)')}
+"""
+
+SEGMENT_POPULARITY_SQL = """
+WITH i AS (SELECT DISTINCT impression_id, customer_id, offer_id FROM impressions),
+j AS (SELECT i.offer_id, c.business_type, c.business_subtype FROM i JOIN customers c USING (customer_id)),
+s AS (SELECT 'subtype' AS level, business_subtype AS segment, offer_id, count(*) AS impressions
+      FROM j GROUP BY ALL
+      UNION ALL
+      SELECT 'type' AS level, business_type AS segment, offer_id, count(*) AS impressions FROM j GROUP BY ALL)
+SELECT level, segment, offer_id, impressions,
+       row_number() OVER (PARTITION BY level, segment ORDER BY impressions DESC, offer_id)::INTEGER AS rank
+FROM s
+"""
+
+LABEL_IMPRESSIONS_SQL = f"""
+WITH i AS (SELECT DISTINCT impression_id, customer_id, offer_id, shown_timestamp FROM impressions
+           WHERE shown_timestamp <= CAST({NEXT_RUN_DATE_SQL} AS TIMESTAMP)),
+l AS (SELECT i.impression_id, i.customer_id, i.offer_id,
+        CASE WHEN EXISTS (SELECT 1 FROM redemptions x
+                          WHERE x.customer_id = i.customer_id AND x.offer_id = i.offer_id
+                            AND x.redeemed_timestamp >= i.shown_timestamp
+                            AND x.redeemed_timestamp <= i.shown_timestamp + INTERVAL 7 DAY)
+             THEN 1 ELSE 0 END::INTEGER AS label
+      FROM i)
+SELECT customer_id, offer_id, label, min(impression_id) AS impression_id FROM l GROUP BY ALL
+"""
+
+TOP_N_RECOMMENDATIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM offer_scores WHERE run_date = {LATEST_SCORE_DATE_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, offer_id) AS rank FROM s)
+SELECT run_date, customer_id, offer_id, score, rank::INTEGER AS rank, strategy FROM r WHERE rank <= 10
+"""
