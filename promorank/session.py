@@ -25,11 +25,18 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "promorank") -> SparkSession:
-    """A local session with the defaults the jobs are written for."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "promorank",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the defaults the jobs are written for.
+
+    ``checkpoint_dir`` overrides the configured shared folder (tests use a
+    fresh one per session).
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", os.environ.get("PROMORANK_DRIVER_MEMORY", "8g")))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

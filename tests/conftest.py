@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import tempfile
 
 import duckdb
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -16,24 +17,34 @@ TABLES = ["customers", "products", "offers", "store_orders", "order_items", "imp
           "redemptions", "offer_scores", "drift_log", "run_log"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="promorank-tests")
+    # Each test session keeps its outputs in a fresh local folder of its own.
+    folder = tempfile.mkdtemp(prefix="promorank-tests-")
+    session = local_session(cores=8, shuffle_partitions=8, app="promorank-tests", checkpoint_dir=folder)
     yield session
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001():
-    return data_dir("sf0.001")
+def odd():
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables beside the scale folders")
+    return path
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -50,62 +61,55 @@ def run_sql(root: str, sql: str) -> pd.DataFrame:
     return duck(root).execute(sql).fetchdf()
 
 
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+def _canon(v):
+    if v is None:
         return None
-    if isinstance(v, np.ndarray):
-        return [_norm(x) for x in v.tolist()]
-    if isinstance(v, np.generic):
-        v = v.item()
-        if isinstance(v, float) and math.isnan(v):
-            return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return [_norm(x) for x in v]
+        return tuple(_canon(x) for x in v)
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
     return v
 
 
-def _same_kind(x, y):
-    import datetime as dt
-    if isinstance(x, dt.datetime) and type(y) is dt.date:
-        return x.date(), y
-    if isinstance(y, dt.datetime) and type(x) is dt.date:
-        return x, y.date()
-    if isinstance(x, bool) or isinstance(y, bool):
-        return (bool(x) if x is not None else None), (bool(y) if y is not None else None)
-    if hasattr(x, "item"):
-        x = x.item()
-    if hasattr(y, "item"):
-        y = y.item()
-    return x, y
-
-
-def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
-                        rel: float = 1e-6, abs_tol: float = 1e-6):
-    """Same columns, same key set, and equal values within a float tolerance."""
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b, rel, abs_tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6,
+                        abs_tol: float = 1e-6):
+    """Same columns and the same multiset of rows, floats equal within a tolerance."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a = actual.sort_values(keys).reset_index(drop=True) if keys else actual
-    e = expected.sort_values(keys).reset_index(drop=True) if keys else expected
-    for col in actual.columns:
-        for i, (x, y) in enumerate(zip(a[col], e[col])):
-            x, y = _norm(x), _norm(y)
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (col, i, x, y, a.iloc[i].to_dict())
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), \
-                        (col, i, x, y, a.iloc[i].to_dict())
-            else:
-                x, y = _same_kind(x, y)
-                assert str(x) == str(y), (col, i, x, y, a.iloc[i].to_dict())
-
-
-def compare(df, root: str, sql: str, keys: list[str], **tol):
+    a = sorted((tuple(_canon(x) for x in r) for r in actual.itertuples(index=False, name=None)), key=_sort_key)
+    e = sorted((tuple(_canon(x) for x in r) for r in expected.itertuples(index=False, name=None)), key=_sort_key)
+    for x, y in zip(a, e):
+        assert all(_close(p, q, rel, abs_tol) for p, q in zip(x, y)), (x, y)
+
+
+def compare(df, root: str, sql: str, **tol) -> pd.DataFrame:
     actual = df.toPandas()
-    expected = run_sql(root, sql)
-    assert_frames_match(actual, expected, keys, **tol)
+    assert_frames_match(actual, run_sql(root, sql), **tol)
     return actual
