@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promorank.functions.columns import midnight, scope_admits
+from promorank.functions.joins import broadcast_if_small
 
 
 def purchase_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -75,7 +76,7 @@ def eligible_pairs(customers: DataFrame, offers: DataFrame, day: dt.date) -> Dat
     for scope, attr in SCOPES:
         c = scope_admits(F.col(scope), F.col(attr))
         cond = c if cond is None else cond & c
-    matched = profiles.join(F.broadcast(act), cond, "inner")
+    matched = profiles.join(broadcast_if_small(act), cond, "inner")
     # eqNullSafe keeps profiles with a NULL attribute whose offers had open scopes.
     join_cond = [cust[c].eqNullSafe(matched[c]) for c in profile_cols]
     return (cust.join(matched, join_cond, "inner")

@@ -90,9 +90,11 @@ def attribute_to_order(redemptions: DataFrame, orders: DataFrame) -> DataFrame:
     events = (first_of_day.select("customer_id", "day", F.lit(1).alias("kind"), "o")
               .unionByName(red_days.select("customer_id", "day", F.lit(0).alias("kind"),
                                            F.lit(None).cast(first_of_day.schema["o"].dataType).alias("o"))))
-    ahead = (Window.partitionBy("customer_id").orderBy("day", "kind")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    nxt = (events.withColumn("next_o", F.first("o", ignorenulls=True).over(ahead))
+    # Walking days backwards, the nearest order on or after a redemption day is
+    # the last order seen so far: a running frame, linear in the customer's days.
+    ahead = (Window.partitionBy("customer_id").orderBy(F.col("day").desc(), F.col("kind").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nxt = (events.withColumn("next_o", F.last("o", ignorenulls=True).over(ahead))
            .filter(F.col("kind") == 0).select("customer_id", "day", F.col("next_o.order_id").alias("next_id")))
     latest = orders.groupBy("customer_id").agg(F.max(F.struct("order_timestamp", "order_id")).alias("l"))
     red = redemptions.select("redemption_id", "customer_id", "order_id",
