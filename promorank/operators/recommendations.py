@@ -26,3 +26,27 @@ def recommendations_of(scores: DataFrame, day: dt.date, n: int = 10) -> DataFram
     rows = (scores.filter(F.col("run_date") == F.lit(day))
             .dropDuplicates(["run_date", "customer_id", "offer_id"]))
     return rank_within_customer(rows, n)
+
+
+def strategy_mix(scores: DataFrame, n: int = 10) -> DataFrame:
+    """Per run date and retrieval strategy: candidates, top-``n`` recommendations and their shares.
+
+    Identical repeated score rows count once. Ranking is per (run date,
+    customer), bounded by the candidate pool; the shares divide by the date's
+    totals over the handful of strategies.
+    """
+    rows = scores.dropDuplicates(["run_date", "customer_id", "offer_id"])
+    w = Window.partitionBy("run_date", "customer_id").orderBy(F.col("score").desc(), F.col("offer_id"))
+    ranked = rows.withColumn("_rank", F.row_number().over(w))
+    agg = ranked.groupBy("run_date", "strategy").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_if(F.col("_rank") <= n).alias("recommended"),
+        F.avg("score").alias("mean_score"))
+    per_date = Window.partitionBy("run_date")
+    return agg.select(
+        "run_date", "strategy", "candidates",
+        (F.col("candidates") / F.sum("candidates").over(per_date)).alias("candidate_share"),
+        "recommended",
+        F.coalesce(F.try_divide(F.col("recommended").cast("double"), F.sum("recommended").over(per_date)),
+                   F.lit(0.0)).alias("recommended_share"),
+        "mean_score")

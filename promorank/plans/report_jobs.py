@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from promorank.operators import lookups, reports
 from promorank.operators.customer_features import customer_line_features, customer_order_features
 from promorank.operators.offer_features import offer_features
-from promorank.operators.recommendations import recommendations_of
+from promorank.operators.recommendations import recommendations_of, strategy_mix
 from promorank.operators.relations import purchase_lines
 from promorank.plans.dates import latest_run_date, next_run_date
 from promorank.plans.feature_jobs import (LATEST_SCORE_DATE_SQL, NEXT_RUN_DATE_SQL,
@@ -421,3 +421,21 @@ SELECT 'business_type' AS dimension, business_type AS value, count(*) AS rows FR
 UNION ALL SELECT 'purchase_mode', purchase_mode, count(*) FROM store_orders GROUP BY ALL
 UNION ALL SELECT 'tier_applied', CAST(tier_applied AS VARCHAR), count(*) FROM order_items GROUP BY ALL
 """
+
+
+def strategy_mix_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """How much each retrieval strategy contributes to candidates and to the top ``n``, per run date."""
+    return strategy_mix(Tables(spark, root).offer_scores, n)
+
+
+STRATEGY_MIX_SQL = """
+WITH s AS (SELECT DISTINCT * FROM offer_scores),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_date, customer_id ORDER BY score DESC, offer_id) AS rk FROM s),
+a AS (SELECT run_date, strategy, count(*) AS candidates, count(*) FILTER (WHERE rk <= 10) AS recommended,
+             avg(score) AS mean_score FROM r GROUP BY ALL)
+SELECT run_date, strategy, candidates, candidates / sum(candidates) OVER (PARTITION BY run_date) AS candidate_share,
+       recommended,
+       coalesce(recommended / nullif(sum(recommended) OVER (PARTITION BY run_date), 0), 0.0) AS recommended_share,
+       mean_score
+FROM a
+"""

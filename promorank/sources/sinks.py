@@ -95,3 +95,37 @@ class RunLog:
                                    & (F.col("status") == "completed"))
                 .select("step").distinct().collect())
         return {r[0] for r in rows}
+
+
+def append_facts(batch: DataFrame, base: str, id_col: str, date_col: str) -> DataFrame:
+    """Append ``batch`` to the fact dataset at ``base``, partitioned by ``date_col``.
+
+    New rows get ids ``max(existing id) + 1`` onwards (from 1 for an empty or
+    missing dataset), dense and unique, assigned without a global sort: the
+    batch is checkpointed so its partitioning is fixed, per-partition row
+    counts (one number per partition) give each partition its offset, and a
+    row's id is its partition offset plus its position inside the partition.
+    Returns the appended rows as written.
+    """
+    spark = batch.sparkSession
+    try:
+        existing = spark.read.option("basePath", base).parquet(base)
+        start = existing.agg(F.max(id_col)).first()[0] or 0
+    except Exception:
+        start = 0
+    fixed = batch.drop(id_col).checkpoint(eager=True)
+    counts = sorted((r[0], r[1]) for r in fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    offsets, total = {}, int(start)
+    for part, n in counts:
+        offsets[part] = total
+        total += n
+    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
+        if offsets else F.create_map().cast("map<int,bigint>")
+    pid = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    with_ids = fixed.select(
+        (F.element_at(offset_map, pid) + position + 1).cast("long").alias(id_col),
+        *[F.col(c) for c in fixed.columns])
+    with_ids = with_ids.select(*[c for c in batch.columns])
+    with_ids.write.mode("append").partitionBy(date_col).parquet(base)
+    return with_ids
