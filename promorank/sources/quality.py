@@ -106,10 +106,13 @@ EVENT_FACT_COLUMNS = ["kind", "event_id", "customer_id", "offer_id", "event_time
 def write_classified(df: DataFrame, path: str, day_col: str) -> None:
     """Write clean and quarantined rows in one pass, partitioned by quality and day.
 
-    No repartition by day: a day can hold a large share of the rows, so each
-    task writes its own files for the days it sees and no task owns a whole day.
+    The rows are rebalanced on (quality, day) before the write: adaptive
+    execution splits a day holding a large share of the rows over several
+    tasks and merges small days, so each day gets a few files of the advisory
+    size instead of one file per task per day, and no task owns a hot day.
     """
     (df.withColumn("quality", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+     .hint("rebalance", "quality", day_col)
      .write.mode("overwrite").partitionBy("quality", day_col).parquet(path))
 
 
