@@ -30,12 +30,18 @@ NO_ORDER_RECENCY = 999.0
 
 
 def customer_order_features(customers: DataFrame, orders: DataFrame, day: dt.date,
-                            settings: Settings = DEFAULT) -> DataFrame:
-    """Order-grain features per customer for run date ``day`` (window ends at its midnight)."""
+                            settings: Settings = DEFAULT, visit_gap: str = "recency") -> DataFrame:
+    """Order-grain features per customer for run date ``day`` (window ends at its midnight).
+
+    ``days_between_visits_avg`` is by default recency over (frequency - 1), as
+    the ranking features were defined; ``visit_gap="span"`` gives the mean gap
+    between visits, (last - first) / (frequency - 1), in fractional days.
+    """
     ref = midnight(day)
     window = orders.filter(in_window("order_timestamp", day, settings.feature_window_days))
     agg = (window.groupBy("customer_id").agg(
         F.max("order_timestamp").alias("_last"),
+        F.min("order_timestamp").alias("_first"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.col("total_amount").cast("decimal(20,2)")).alias("_monetary"),
         F.avg("num_items").alias("avg_basket_size"),
@@ -60,7 +66,8 @@ def customer_order_features(customers: DataFrame, orders: DataFrame, day: dt.dat
          .alias("avg_order_value"),
         F.coalesce("business_order_ratio", F.lit(1.0)).alias("business_order_ratio"),
         F.col("preferred_shopping_day").cast("int").alias("preferred_shopping_day"),
-        F.when(freq >= 2, recency / (freq - 1)).alias("days_between_visits_avg"),
+        F.when(freq >= 2, (fractional_days(F.col("_last"), F.col("_first")) if visit_gap == "span" else recency)
+               / (freq - 1)).alias("days_between_visits_avg"),
         F.lit(day).alias("reference_date"),
     ))
 

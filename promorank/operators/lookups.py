@@ -202,11 +202,16 @@ def latest_step_result(runs: DataFrame) -> DataFrame:
                        F.col("r.m.redemptions").alias("redemptions"))
 
 
-def metrics_history(runs: DataFrame, n: int = 30) -> DataFrame:
-    """One metrics row per completed evaluation whose metadata parses, the oldest n."""
+def metrics_history(runs: DataFrame, n: int = 30, newest: bool = False) -> DataFrame:
+    """One metrics row per completed evaluation whose metadata parses, the oldest n.
+
+    ``newest=True`` keeps the latest n runs instead, which is what a "last n
+    days" view usually means.
+    """
     ev = parsed_metadata(runs.filter((F.col("step") == "evaluate") & (F.col("status") == "completed")))
+    order = [F.col("run_date").desc(), F.col("run_id").desc()] if newest else ["run_date", "run_id"]
     return (ev.filter(F.col("m").isNotNull())
-            .orderBy("run_date", "run_id").limit(n)
+            .orderBy(*order).limit(n)
             .select("run_id", "run_date", "m.ndcg_at_k", "m.precision_at_k", "m.recall_at_k", "m.mrr",
                     "m.redemption_rate_at_k", F.col("m.k").cast("int").alias("k")))
 
