@@ -76,8 +76,11 @@ def label_impressions_job(spark: SparkSession, root: str, day: dt.date | None =
     return labels_for(t, day)
 
 
-def balanced_labels(t: Tables, day: dt.date, ratio: int, seed: int) -> DataFrame:
+def balanced_labels(t: Tables, day: dt.date, ratio: int, seed: int, cached: list | None = None) -> DataFrame:
+    """Downsampled labels of ``day``; frames persisted on the way are added to ``cached``."""
     labels = labels_for(t, day).persist()
+    if cached is not None:
+        cached.append(labels)
     return ranking.downsample_negatives(labels, ratio, seed)
 
 
@@ -88,8 +91,11 @@ def downsample_negatives_job(spark: SparkSession, root: str, day: dt.date | None
     return balanced_labels(t, day, ratio, seed).select("customer_id", "offer_id", "label", "impression_id")
 
 
-def split_rows(t: Tables, day: dt.date, seed: int, settings: Settings = DEFAULT) -> DataFrame:
-    rows = balanced_labels(t, day, settings.negatives_per_positive, seed).persist()
+def split_rows(t: Tables, day: dt.date, seed: int, settings: Settings = DEFAULT,
+               cached: list | None = None) -> DataFrame:
+    rows = balanced_labels(t, day, settings.negatives_per_positive, seed, cached).persist()
+    if cached is not None:
+        cached.append(rows)
     return ranking.train_validation_split(rows, seed, settings.validation_fraction)
 
 
@@ -109,8 +115,9 @@ def feature_tables(t: Tables, day: dt.date, pairs: DataFrame) -> tuple[DataFrame
     return cf, of, inter
 
 
-def training_matrix(t: Tables, day: dt.date, settings: Settings = DEFAULT) -> DataFrame:
-    rows = split_rows(t, day, settings.seed, settings)
+def training_matrix(t: Tables, day: dt.date, settings: Settings = DEFAULT,
+                    cached: list | None = None) -> DataFrame:
+    rows = split_rows(t, day, settings.seed, settings, cached)
     cf, of, inter = feature_tables(t, day, rows.select("customer_id", "offer_id"))
     return ranking.feature_matrix(rows, cf, of, inter, t.customers)
 
@@ -118,11 +125,13 @@ def training_matrix(t: Tables, day: dt.date, settings: Settings = DEFAULT) -> Da
 def train_and_store(spark: SparkSession, root: str, day: dt.date, settings: Settings = DEFAULT) -> dict | None:
     """Fit both rankers for ``day``, store the selected one, and return the fit summary."""
     t = Tables(spark, root)
-    matrix = training_matrix(t, day, settings).persist()
+    cached: list = []
+    matrix = training_matrix(t, day, settings, cached).persist()
     try:
         fit = ranking.select_ranker(matrix, settings)
     finally:
-        matrix.unpersist()
+        for df in [matrix, *cached]:
+            df.unpersist()
     if fit is not None:
         models.save_model(spark, model_base(spark, root), day, fit)
     return fit
