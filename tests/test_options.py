@@ -8,6 +8,7 @@ import math
 from promorank.operators import evaluation, lookups
 from promorank.operators.customer_features import customer_order_features
 from promorank.operators.pair_features import mean_price_sensitivity, pair_offer_features
+from promorank.operators.ranking import label_impressions
 
 
 def test_visit_gap_span(spark):
@@ -64,3 +65,14 @@ def test_standard_ndcg_counts_missed_relevant_offers(spark):
     standard = evaluation.ranking_metrics_per_customer(recs, truth, 10, ideal="standard").first()
     assert math.isclose(hits_only.ndcg_at_k, 1.0)
     assert math.isclose(standard.ndcg_at_k, 1.0 / (1.0 + 1 / math.log2(3) + 1 / math.log2(4)))
+
+
+def test_label_cutoff_ignores_later_redemptions(spark):
+    shown = dt.datetime(2026, 1, 8, 9)
+    imps = spark.createDataFrame([(1, 10, 100, shown)],
+                                 "impression_id long, customer_id long, offer_id long, shown_timestamp timestamp_ntz")
+    reds = spark.createDataFrame([(10, 100, dt.datetime(2026, 1, 11))],
+                                 "customer_id long, offer_id long, redeemed_timestamp timestamp_ntz")
+    day = dt.date(2026, 1, 10)
+    assert label_impressions(imps, reds, day).first().label == 1
+    assert label_impressions(imps, reds, day, cutoff=True).first().label == 0
