@@ -14,7 +14,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count runs one small job over a dimension-sized input; only the number
-    reaches the driver. Above the limit the planner picks a shuffle join.
+    reaches the driver. Above the limit the planner picks a shuffle join. Use
+    it for inputs that are cheap to scan (catalog, offers); for tables derived
+    from facts, leave the choice to adaptive execution, which measures the
+    shuffled size at run time instead of computing the input twice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
