@@ -47,8 +47,11 @@ def segment_popularity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_candidate_pool(t: Tables, day: dt.date, line_features: DataFrame,
                          settings: Settings = DEFAULT) -> DataFrame:
+    # Retrieval only needs distinct (customer, product) and (customer, category)
+    # sets of recent lines, which repeated line rows cannot change, so the
+    # line table is used as stored, without a de-duplication shuffle.
     return retrieval.candidate_pool(t.customers, line_features, t.products, t.offers, t.orders,
-                                    t.distinct("order_items"), t.impressions, day, settings)
+                                    t.items, t.impressions, day, settings)
 
 
 def store_candidate_pool(spark: SparkSession, root: str, day: dt.date, pool: DataFrame) -> DataFrame:
