@@ -79,8 +79,24 @@ def event_funnel(impressions: DataFrame, redemptions: DataFrame) -> DataFrame:
 
 
 def _snapshot_writer(sink: str):
+    """Write each trigger's totals to its own folder; drop this run's older folders once a newer one is complete.
+
+    Only folders written by this writer in this run are removed, so a reader
+    always finds the newest complete batch and the sink stays small in a
+    long-running stream.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:012d}")
+        spark = batch.sparkSession
+        path = f"{sink.rstrip('/')}/batch={batch_id:012d}"
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for old in [p for p in written if p != path]:
+            target = jvm.org.apache.hadoop.fs.Path(old)
+            target.getFileSystem(conf).delete(target, True)
+        written[:] = [path]
     return write
 
 
