@@ -81,11 +81,11 @@ def score_signal_auc_job(spark: SparkSession, root: str, day: dt.date | None = N
     return evaluation.score_signal_auc(spark, t.offer_scores, t.redemptions, day)
 
 
-def drift_snapshot(t: Tables, day: dt.date) -> DataFrame:
-    """The monitored customer features for one date."""
+def drift_snapshot(t: Tables, day: dt.date) -> list[DataFrame]:
+    """The monitored customer features for one date, as order and line parts (never joined)."""
     o = customer_order_features(t.customers, t.orders, day)
     li = customer_line_features(t.customers, t.orders, t.items, t.products, day)
-    return o.join(li, "customer_id")
+    return [o, li]
 
 
 DRIFT_SCHEMA = "feature_name string, psi_value double, severity string, dropped_values long, run_date date"
