@@ -35,6 +35,14 @@ def load_event_facts_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.read_clean(spark, path, quality.EVENT_FACT_COLUMNS, "event_date")
 
 
+def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many order lines and events ingestion would reject, per reason and day."""
+    t = Tables(spark, root)
+    lines = quality.classify_order_lines(t.items, t.orders, t.products)
+    events = quality.classify_events(t.impressions, t.redemptions, t.customers, t.offers)
+    return quality.quarantine_summary(lines, events)
+
+
 def offer_reach_approx_job(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers reached and redeeming per offer (HyperLogLog++ sketches)."""
     t = Tables(spark, root)
@@ -102,3 +110,23 @@ r AS (SELECT offer_id, count(DISTINCT customer_id) AS n FROM redemptions GROUP B
 SELECT coalesce(i.offer_id, r.offer_id) AS offer_id, coalesce(i.n, 0) AS reached, coalesce(r.n, 0) AS redeemers
 FROM i FULL OUTER JOIN r ON i.offer_id = r.offer_id
 """
+
+QUARANTINE_SUMMARY_SQL = """
+WITH li AS (SELECT DISTINCT * FROM order_items),
+l AS (SELECT CASE WHEN o.order_id IS NULL THEN 'orphan_order'
+                  WHEN p.product_id IS NULL THEN 'unknown_product'
+                  WHEN li.quantity <= 0 THEN 'bad_quantity' END AS reason,
+             CAST(o.order_timestamp AS DATE) AS day
+      FROM li LEFT JOIN store_orders o USING (order_id) LEFT JOIN products p ON p.product_id = li.product_id),
+ev AS (SELECT DISTINCT 'impressions' AS source, impression_id AS id, customer_id, offer_id,
+              CAST(shown_timestamp AS DATE) AS day FROM impressions
+       UNION ALL
+       SELECT DISTINCT 'redemptions', redemption_id, customer_id, offer_id, CAST(redeemed_timestamp AS DATE)
+       FROM redemptions),
+e AS (SELECT ev.source, CASE WHEN c.customer_id IS NULL THEN 'unknown_customer'
+                             WHEN f.offer_id IS NULL THEN 'unknown_offer' END AS reason, ev.day
+      FROM ev LEFT JOIN customers c USING (customer_id) LEFT JOIN offers f ON f.offer_id = ev.offer_id)
+SELECT 'order_items' AS source, reason, day, count(*) AS rows FROM l WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT source, reason, day, count(*) AS rows FROM e WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -125,3 +125,19 @@ def read_clean(spark: SparkSession, path: str, columns: list[str], day_col: str)
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows of a classified dataset with their reason."""
     return spark.read.option("basePath", path).parquet(f"{path}/quality=quarantine")
+
+
+def quarantine_summary(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Rejected rows per source table, reason and day, from classified lines and events.
+
+    ``lines`` comes from ``classify_order_lines`` (day: the order date, NULL for
+    a line without an order), ``events`` from ``classify_events`` (day: the
+    event date). Counts aggregate map-side per (source, reason, day).
+    """
+    bad_lines = (lines.filter(F.col("reason").isNotNull())
+                 .select(F.lit("order_items").alias("source"), "reason", F.col("order_date").alias("day")))
+    bad_events = (events.filter(F.col("reason").isNotNull())
+                  .select(F.when(F.col("kind") == "impression", "impressions").otherwise("redemptions")
+                          .alias("source"), "reason", F.col("event_date").alias("day")))
+    return (bad_lines.unionByName(bad_events).groupBy("source", "reason", "day")
+            .agg(F.count(F.lit(1)).alias("rows")))
