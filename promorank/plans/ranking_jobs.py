@@ -109,27 +109,38 @@ def train_validation_split_job(spark: SparkSession, root: str, day: dt.date | No
     return split_rows(t, day, seed).select("customer_id", "offer_id", "label", "split")
 
 
-def feature_tables(t: Tables, day: dt.date, pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Customer features, offer features and pair features of ``day`` for ``pairs``."""
-    cf = customer_features(t.customers, t.orders, t.items, t.products, day)
-    of = offer_features(t.offers, t.products, t.impressions, t.redemptions, t.customers, day)
+def feature_tables(t: Tables, day: dt.date, pairs: DataFrame, cf: DataFrame | None = None,
+                   of: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Customer features, offer features and pair features of ``day`` for ``pairs``.
+
+    Stored snapshots of the date can be passed as ``cf`` and ``of``; otherwise
+    they are computed from the tables.
+    """
+    if cf is None:
+        cf = customer_features(t.customers, t.orders, t.items, t.products, day)
+    if of is None:
+        of = offer_features(t.offers, t.products, t.impressions, t.redemptions, t.customers, day)
     lf = cf.select("customer_id", "avg_discount_depth")
     inter = interaction_features(pairs, t.offers, t.products, t.customers, t.orders, t.items, lf, day)
     return cf, of, inter
 
 
 def training_matrix(t: Tables, day: dt.date, settings: Settings = DEFAULT,
-                    cached: list | None = None) -> DataFrame:
+                    cached: list | None = None, snapshots: tuple | None = None) -> DataFrame:
     rows = split_rows(t, day, settings.seed, settings, cached)
-    cf, of, inter = feature_tables(t, day, rows.select("customer_id", "offer_id"))
+    cf, of, inter = feature_tables(t, day, rows.select("customer_id", "offer_id"), *(snapshots or ()))
     return ranking.feature_matrix(rows, cf, of, inter, t.customers)
 
 
-def train_and_store(spark: SparkSession, root: str, day: dt.date, settings: Settings = DEFAULT) -> dict | None:
-    """Fit both rankers for ``day``, store the selected one, and return the fit summary."""
+def train_and_store(spark: SparkSession, root: str, day: dt.date, settings: Settings = DEFAULT,
+                    snapshots: tuple | None = None) -> dict | None:
+    """Fit both rankers for ``day``, store the selected one, and return the fit summary.
+
+    ``snapshots`` optionally holds the date's stored (customer, offer) feature tables.
+    """
     t = Tables(spark, root)
     cached: list = []
-    matrix = training_matrix(t, day, settings, cached).persist()
+    matrix = training_matrix(t, day, settings, cached, snapshots).persist()
     try:
         fit = ranking.select_ranker(matrix, settings)
     finally:
