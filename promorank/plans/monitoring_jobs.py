@@ -26,7 +26,8 @@ def _eval_inputs(t: Tables, day: dt.date | None, k: int):
     day = day or latest_run_date(t.offer_scores)
     recs = recommendations_of(t.offer_scores, day, k)
     red = t.distinct("redemptions")
-    return day, recs, evaluation.ground_truth(red, day), evaluation.truth_choice(red, day)
+    choice = evaluation.truth_choice(red, day)
+    return day, recs, evaluation.ground_truth(red, day, choice=choice), choice
 
 
 def ranking_metrics_per_customer_job(spark: SparkSession, root: str, day: dt.date | None = None,
