@@ -1,4 +1,5 @@
-"""Property tests: PSI, forward as-of attribution and NDCG against small sequential versions.
+"""Property tests: PSI, forward as-of attribution, ranking metrics, scope eligibility and exact
+hash cuts against small sequential versions.
 
 Hypothesis draws the inputs (all made up); each sequential version follows
 the written definition with plain Python loops.
@@ -11,8 +12,11 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from promorank.operators import drift, evaluation, rules
+from promorank.operators.ranking import lowest_by_hash
+from promorank.operators.retrieval import eligible_pairs
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -115,3 +119,49 @@ def test_ndcg_matches_sequential(spark, lists, truth):
         assert math.isclose(got[c].precision_at_k, len(ranks) / k)
         assert math.isclose(got[c].recall_at_k, len(ranks) / len(rel) if rel else 0.0)
         assert math.isclose(got[c].reciprocal_rank, 1 / ranks[0] if ranks else 0.0)
+
+
+scope_values = st.sampled_from([None, "", "horeca", "trader", "horeca,trader", "trader, sco", " horeca",
+                                "1,2", "2", "star", "plus,star", "restaurant,office"])
+
+
+@SETTINGS
+@given(offers=st.lists(st.tuples(scope_values, scope_values, scope_values, scope_values), min_size=1, max_size=6),
+       customers=st.lists(st.tuples(st.sampled_from(["horeca", "trader", "sco", " horeca", None]),
+                                    st.sampled_from(["restaurant", "office", "cafe_bar"]),
+                                    st.sampled_from(["star", "plus", "classic", None]),
+                                    st.integers(1, 3)), min_size=1, max_size=8))
+def test_eligibility_matches_scope_rules(spark, offers, customers):
+    day = dt.date(2026, 1, 10)
+    off = spark.createDataFrame(
+        [(100 + i, 1, "percentage", 10.0, day, day, "seasonal", st_, bt, sub, lt)
+         for i, (bt, sub, lt, st_) in enumerate(offers)],
+        "offer_id long, product_id long, offer_type string, discount_value double, start_date date, "
+        "end_date date, campaign_type string, store_scope string, business_type_scope string, "
+        "business_subtype_scope string, loyalty_tier_scope string")
+    cust = spark.createDataFrame([(i + 1, t, s, lt, store) for i, (t, s, lt, store) in enumerate(customers)],
+                                 "customer_id long, business_type string, business_subtype string, "
+                                 "loyalty_tier string, home_store_id long")
+    got = {(r.customer_id, r.offer_id) for r in eligible_pairs(cust, off, day).collect()}
+
+    def admits(scope, value):
+        if scope is None or scope == "":
+            return True
+        return value is not None and value in scope.split(",")
+
+    want = set()
+    for i, (t, s, lt, store) in enumerate(customers):
+        for j, (bt, sub, lts, sts) in enumerate(offers):
+            if admits(bt, t) and admits(sub, s) and admits(lts, lt) and admits(sts, str(store)):
+                want.add((i + 1, 100 + j))
+    assert got == want
+
+
+@SETTINGS
+@given(n_rows=st.integers(0, 300), frac=st.floats(0, 1), seed=st.integers(0, 5))
+def test_lowest_by_hash_keeps_exactly_n(spark, n_rows, frac, seed):
+    n = int(frac * n_rows)
+    df = spark.range(n_rows).select(F.col("id").alias("customer_id"), (F.col("id") % 7).alias("offer_id"),
+                                    F.lit(0).alias("label"))
+    kept = lowest_by_hash(df, ["customer_id", "offer_id", "label"], seed, n).filter("_keep")
+    assert kept.count() == n
