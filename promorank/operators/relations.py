@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promorank.functions.columns import midnight, scope_admits
-from promorank.functions.joins import broadcast_if_small
+from promorank.functions.columns import midnight
 
 
 def purchase_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -48,6 +47,7 @@ def active_offers(offers: DataFrame, products: DataFrame, day: dt.date) -> DataF
             .withColumn("effective_margin", F.col("tier1_price") * F.col("margin")))
 
 
+# Offer scope columns and the customer attribute each one restricts.
 SCOPES = [
     ("business_type_scope", "business_type"),
     ("business_subtype_scope", "business_subtype"),
@@ -56,34 +56,6 @@ SCOPES = [
 ]
 
 
-def eligible_pairs(customers: DataFrame, offers: DataFrame, day: dt.date) -> DataFrame:
-    """All (customer, offer) pairs where the offer is active on ``day`` and admits the customer.
-
-    Customers collapse first to their distinct scope profile (type, subtype,
-    tier, store); the bounded set of active offers is matched against the
-    profiles, and the matches are joined back to the customers by profile.
-    The profile table is bounded by the product of segment sizes, not by the
-    number of customers, so the theta join never touches customer rows.
-    """
-    d = F.lit(day)
-    act = (offers.filter((F.col("start_date") <= d) & (F.col("end_date") >= d))
-           .select("offer_id", *[s for s, _ in SCOPES]))
-    cust = customers.select("customer_id", "business_type", "business_subtype", "loyalty_tier",
-                            F.col("home_store_id").cast("string").alias("home_store"))
-    profile_cols = [c for _, c in SCOPES]
-    profiles = cust.select(*profile_cols).dropDuplicates()
-    cond = None
-    for scope, attr in SCOPES:
-        c = scope_admits(F.col(scope), F.col(attr))
-        cond = c if cond is None else cond & c
-    matched = profiles.join(broadcast_if_small(act), cond, "inner")
-    # eqNullSafe keeps profiles with a NULL attribute whose offers had open scopes.
-    join_cond = [cust[c].eqNullSafe(matched[c]) for c in profile_cols]
-    return (cust.join(matched, join_cond, "inner")
-            .select(cust["customer_id"], matched["offer_id"])
-            .dropDuplicates(["customer_id", "offer_id"]))
-
-
 def expand_with(df: DataFrame, bounded: DataFrame) -> DataFrame:
     """Pair every row of ``df`` with every row of a small, bounded table.
 
