@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promorank.operators import lookups, reports
 from promorank.operators.customer_features import customer_line_features, customer_order_features
@@ -18,7 +17,7 @@ from promorank.operators.offer_features import offer_features
 from promorank.operators.recommendations import recommendations_of, strategy_mix
 from promorank.operators.relations import purchase_lines
 from promorank.plans.dates import latest_run_date, next_run_date
-from promorank.plans.feature_jobs import (LATEST_SCORE_DATE_SQL, NEXT_RUN_DATE_SQL,
+from promorank.plans.feature_jobs import (LATEST_SCORE_DATE_SQL,
                                           customer_line_features_sql, customer_order_features_sql,
                                           offer_features_sql)
 from promorank.sources.tables import Tables

@@ -12,7 +12,7 @@ from promorank.operators.recommendations import recommendations_of
 from promorank.operators.relations import purchase_lines
 from promorank.operators.reports import customer_category_profile
 from promorank.plans.dates import latest_run_date, next_run_date
-from promorank.plans.feature_jobs import LATEST_SCORE_DATE_SQL, NEXT_RUN_DATE_SQL
+from promorank.plans.feature_jobs import NEXT_RUN_DATE_SQL
 from promorank.sources.tables import Tables
 
 TIER_COLS = ("category", "tier1_price", "tier2_price", "tier2_min_qty", "tier3_price", "tier3_min_qty")
