@@ -25,7 +25,7 @@ RANDOM_SEED = 0
 def _eval_inputs(t: Tables, day: dt.date | None, k: int):
     day = day or latest_run_date(t.offer_scores)
     recs = recommendations_of(t.offer_scores, day, k)
-    red = t.distinct("redemptions")
+    red = t.redemptions  # only distinct (customer, offer) pairs are used
     choice = evaluation.truth_choice(red, day)
     return day, recs, evaluation.ground_truth(red, day, choice=choice), choice
 
@@ -58,7 +58,7 @@ def random_baseline_for(t: Tables, day: dt.date, k: int, seed: int) -> DataFrame
     d = F.lit(day)
     customers = t.offer_scores.filter(F.col("run_date") == d).select("customer_id")
     active = t.offers.filter((F.col("start_date") <= d) & (F.col("end_date") >= d)).select("offer_id")
-    truth = evaluation.ground_truth(t.distinct("redemptions"), day)
+    truth = evaluation.ground_truth(t.redemptions, day)
     return evaluation.random_baseline(customers, active, truth, k, seed)
 
 
