@@ -163,3 +163,29 @@ def dataset_profile(customers: DataFrame, orders: DataFrame, items: DataFrame) -
     c = items.groupBy(F.col("tier_applied").cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows")) \
         .withColumn("dimension", F.lit("tier_applied"))
     return a.unionByName(b).unionByName(c).select("dimension", "value", "rows")
+
+
+def campaign_funnel(offers: DataFrame, impressions: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Per offer campaign type: offers, distinct impressions and redemptions, rate and discount given.
+
+    Events are reduced to counts per offer (partial aggregation on the offer
+    key) before meeting the offer table, so the join carries one row per offer
+    whatever the event volume. Events of unknown offers are left out.
+    """
+    imp = (impressions.select("impression_id", "offer_id").dropDuplicates(["impression_id"])
+           .groupBy("offer_id").agg(F.count(F.lit(1)).alias("imp")))
+    red = (redemptions.select("redemption_id", "offer_id", "discount_amount_applied")
+           .dropDuplicates(["redemption_id"])
+           .groupBy("offer_id").agg(F.count(F.lit(1)).alias("red"),
+                                    F.sum(F.coalesce(F.col("discount_amount_applied"), F.lit(0.0))
+                                          .cast("decimal(24,6)")).alias("disc")))
+    per_offer = (offers.select("offer_id", "campaign_type").join(imp, "offer_id", "left")
+                 .join(red, "offer_id", "left"))
+    agg = per_offer.groupBy("campaign_type").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.coalesce(F.sum("imp"), F.lit(0)).cast("long").alias("impressions"),
+        F.coalesce(F.sum("red"), F.lit(0)).cast("long").alias("redemptions"),
+        F.coalesce(F.sum("disc"), F.lit(0)).cast("double").alias("discount_given"))
+    return agg.select("campaign_type", "offers", "impressions", "redemptions",
+                      (F.col("redemptions") / F.greatest(F.col("impressions"), F.lit(1))).alias("rate"),
+                      F.round("discount_given", 2).alias("discount_given"))

@@ -438,3 +438,22 @@ SELECT run_date, strategy, candidates, candidates / sum(candidates) OVER (PARTIT
        mean_score
 FROM a
 """
+
+
+def campaign_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, redemptions, redemption rate and discount given per offer campaign type."""
+    t = Tables(spark, root)
+    return reports.campaign_funnel(t.offers, t.impressions, t.redemptions)
+
+
+CAMPAIGN_FUNNEL_SQL = """
+WITH i AS (SELECT offer_id, count(DISTINCT impression_id) AS imp FROM impressions GROUP BY ALL),
+r AS (SELECT offer_id, count(*) AS red, sum(coalesce(discount_amount_applied, 0)) AS disc
+      FROM (SELECT DISTINCT redemption_id, offer_id, discount_amount_applied FROM redemptions) GROUP BY ALL)
+SELECT o.campaign_type, count(*) AS offers, coalesce(sum(i.imp), 0)::BIGINT AS impressions,
+       coalesce(sum(r.red), 0)::BIGINT AS redemptions,
+       coalesce(sum(r.red), 0) / greatest(coalesce(sum(i.imp), 0), 1) AS rate,
+       round(coalesce(sum(r.disc), 0), 2) AS discount_given
+FROM offers o LEFT JOIN i USING (offer_id) LEFT JOIN r USING (offer_id)
+GROUP BY o.campaign_type
+"""
