@@ -63,3 +63,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     for s in scans:
         schema = re.search(r"ReadSchema: struct<([^\n]*)>", s).group(1)
         assert "payment_method" not in schema and "created_at" not in schema
+
+
+def test_top_n_limits_each_customer_before_the_shuffle(spark, sf0001):
+    text = formatted(rj.recommendation_feed_job(spark, sf0001))
+    steps = [line.split(") ", 1)[1].strip() for line in text.split("\n") if re.match(r"^\(\d+\) ", line)]
+    first_limit = steps.index("WindowGroupLimit")
+    assert "Exchange" in steps[first_limit + 1:], steps
+    assert steps[first_limit + 1:].index("Exchange") < steps[first_limit + 1:].index("Window")
