@@ -7,6 +7,7 @@ import math
 
 from promorank.operators import evaluation, lookups
 from promorank.operators.customer_features import customer_order_features
+from promorank.operators.offer_features import offer_features
 from promorank.operators.pair_features import mean_price_sensitivity, pair_offer_features
 from promorank.operators.ranking import label_impressions
 
@@ -76,3 +77,25 @@ def test_label_cutoff_ignores_later_redemptions(spark):
     day = dt.date(2026, 1, 10)
     assert label_impressions(imps, reds, day).first().label == 1
     assert label_impressions(imps, reds, day, cutoff=True).first().label == 0
+
+
+def test_offer_feature_cutoff_limits_segment_denominators(spark):
+    offers = spark.createDataFrame([(1, 5, "percentage", 10.0, dt.date(2026, 1, 1), dt.date(2026, 1, 31),
+                                     "seasonal")],
+                                   "offer_id long, product_id long, offer_type string, discount_value double, "
+                                   "start_date date, end_date date, campaign_type string")
+    products = spark.createDataFrame([(5, "dairy_eggs", None, 4.0, 0.2, False)],
+                                     "product_id long, category string, brand string, tier1_price double, "
+                                     "margin double, is_own_brand boolean")
+    customers = spark.createDataFrame([(1, "horeca")], "customer_id long, business_type string")
+    imps = spark.createDataFrame([(i, 1, 1, dt.datetime(2026, 1, d)) for i, d in enumerate([2, 3, 20, 25])],
+                                 "impression_id long, customer_id long, offer_id long, shown_timestamp timestamp_ntz")
+    reds = spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 1, 4))],
+                                 "redemption_id long, customer_id long, offer_id long, "
+                                 "redeemed_timestamp timestamp_ntz")
+    day = dt.date(2026, 1, 10)
+    default = offer_features(offers, products, imps, reds, customers, day).first()
+    cut = offer_features(offers, products, imps, reds, customers, day, cutoff=True).first()
+    assert math.isclose(default.horeca_redemption_rate, 1 / 4)
+    assert math.isclose(cut.horeca_redemption_rate, 1 / 2)
+    assert default.total_impressions == cut.total_impressions == 2
