@@ -189,3 +189,25 @@ def campaign_funnel(offers: DataFrame, impressions: DataFrame, redemptions: Data
     return agg.select("campaign_type", "offers", "impressions", "redemptions",
                       (F.col("redemptions") / F.greatest(F.col("impressions"), F.lit(1))).alias("rate"),
                       F.round("discount_given", 2).alias("discount_given"))
+
+
+def channel_funnel(impressions: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Per channel as recorded on the events: distinct impressions and redemptions, rate, discount given.
+
+    A NULL channel is a group of its own. Each side is counted per channel with
+    partial aggregation, then the two small results are joined.
+    """
+    imp = (impressions.select("impression_id", "channel").dropDuplicates(["impression_id"])
+           .groupBy("channel").agg(F.count(F.lit(1)).alias("impressions")))
+    red = (redemptions.select("redemption_id", "channel", "discount_amount_applied")
+           .dropDuplicates(["redemption_id"])
+           .groupBy("channel").agg(F.count(F.lit(1)).alias("redemptions"),
+                                   F.sum(F.coalesce(F.col("discount_amount_applied"), F.lit(0.0))
+                                         .cast("decimal(24,6)")).alias("_disc")))
+    j = imp.join(red, imp["channel"].eqNullSafe(red["channel"]), "full")
+    n_imp = F.coalesce(F.col("impressions"), F.lit(0)).cast("long")
+    n_red = F.coalesce(F.col("redemptions"), F.lit(0)).cast("long")
+    return j.select(F.coalesce(imp["channel"], red["channel"]).alias("channel"),
+                    n_imp.alias("impressions"), n_red.alias("redemptions"),
+                    (n_red / F.greatest(n_imp, F.lit(1))).alias("rate"),
+                    F.round(F.coalesce(F.col("_disc"), F.lit(0)).cast("double"), 2).alias("discount_given"))

@@ -457,3 +457,20 @@ SELECT o.campaign_type, count(*) AS offers, coalesce(sum(i.imp), 0)::BIGINT AS i
 FROM offers o LEFT JOIN i USING (offer_id) LEFT JOIN r USING (offer_id)
 GROUP BY o.campaign_type
 """
+
+
+def channel_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, redemptions, redemption rate and discount given per recorded channel."""
+    t = Tables(spark, root)
+    return reports.channel_funnel(t.impressions, t.redemptions)
+
+
+CHANNEL_FUNNEL_SQL = """
+WITH i AS (SELECT channel, count(DISTINCT impression_id) AS n FROM impressions GROUP BY ALL),
+r AS (SELECT channel, count(*) AS n, sum(coalesce(discount_amount_applied, 0)) AS disc
+      FROM (SELECT DISTINCT redemption_id, channel, discount_amount_applied FROM redemptions) GROUP BY ALL)
+SELECT coalesce(i.channel, r.channel) AS channel, coalesce(i.n, 0)::BIGINT AS impressions,
+       coalesce(r.n, 0)::BIGINT AS redemptions, coalesce(r.n, 0) / greatest(coalesce(i.n, 0), 1) AS rate,
+       round(coalesce(r.disc, 0), 2) AS discount_given
+FROM i FULL OUTER JOIN r ON i.channel IS NOT DISTINCT FROM r.channel
+"""
