@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m promorank JOB --root TABLES [--date YYYY-MM-DD] [--output PATH]
+    python -m promorank JOB --root TABLES [--date YYYY-MM-DD] [--first YYYY-MM-DD] [--output PATH]
 
 JOB is a job name such as ``daily_recommendation_run``, ``candidate_pool`` or
 ``purchase_mode_breakdown``. The session comes from the environment
@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="promorank", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("--root", required=True, help="folder of <table>.parquet inputs")
-    parser.add_argument("--date", help="run date, YYYY-MM-DD (jobs that take one)")
+    parser.add_argument("--date", help="run date, YYYY-MM-DD (the last date for backfills)")
+    parser.add_argument("--first", help="first date of a backfill range, YYYY-MM-DD")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
@@ -57,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
         if key is None:
             raise SystemExit(f"{args.job} takes no run date")
         kwargs[key] = dt.date.fromisoformat(args.date)
+    if args.first:
+        if "first" not in inspect.signature(fn).parameters:
+            raise SystemExit(f"{args.job} takes no date range")
+        kwargs["first"] = dt.date.fromisoformat(args.first)
     result = fn(spark, args.root, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
