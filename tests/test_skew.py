@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promorank.operators.ranking import label_impressions
 from promorank.operators.recommendations import rank_within_customer
+from promorank.operators.retrieval import segment_popularity
 from promorank.operators.rules import attribute_to_order
 
 
@@ -81,3 +82,23 @@ def test_attribution_with_a_hot_customer(spark):
         else:
             want = None
         assert got[r.redemption_id] == want
+
+
+def test_segment_popularity_with_a_hot_customer(spark):
+    customers = spark.createDataFrame([(i, "horeca" if i % 2 else "trader", f"sub{i % 3}") for i in range(1, 30)],
+                                      "customer_id long, business_type string, business_subtype string")
+    imps = spark.range(9000).select(
+        (F.col("id") % 8000 + 1).alias("impression_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 29 + 1).cast("long").alias("customer_id"),
+        (F.col("id") % 13 + 100).alias("offer_id"))
+    got = segment_popularity(imps, customers).toPandas()
+    ip = imps.toPandas().drop_duplicates("impression_id").merge(customers.toPandas(), on="customer_id")
+    rows = []
+    for level, col in (("subtype", "business_subtype"), ("type", "business_type")):
+        counts = ip.groupby([col, "offer_id"]).size().reset_index(name="impressions")
+        counts = counts.sort_values([col, "impressions", "offer_id"], ascending=[True, False, True])
+        counts["rank"] = counts.groupby(col).cumcount() + 1
+        rows += [(level, r[0], r[1], r[2], r[3]) for r in counts.itertuples(index=False)]
+    want = pd.DataFrame(rows, columns=["level", "segment", "offer_id", "impressions", "rank"])
+    key = ["level", "segment", "offer_id"]
+    assert got.sort_values(key).values.tolist() == want.sort_values(key).values.tolist()
