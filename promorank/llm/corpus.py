@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promorank.session import ensure_checkpoint_dir
+from promorank.session import ensure_checkpoint_dir, work_dir
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,3 +26,22 @@ def settle(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def small_table(df: DataFrame, most: int = 50_000) -> DataFrame:
+    """Mark a settled table for broadcast if it has at most so many rows; else joins shuffle it."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def ship_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Send a small file to every executor, present and future; tasks find it with ``SparkFiles.get(name)``.
+
+    The file is kept in the shared checkpoint folder, from which executors fetch it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark, 'shipped')}/{name}")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = store.create(path)
+    out.write(bytearray(data))
+    out.close()
+    spark.sparkContext.addFile(path.makeQualified(store.getUri(), store.getWorkingDirectory()).toString())
+    return name

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promorank.llm.corpus import corpus_table, settle, whole_text
+from promorank.llm.corpus import corpus_table, settle, small_table, whole_text
 
 LEVELS = ("domain", "lang", "source")
 
@@ -113,16 +113,16 @@ def epoch_cuts(sized: DataFrame, plan: MixPlan) -> DataFrame:
                           .otherwise(F.floor(F.col("tokens_granted") / supply)).cast("long"))
               .withColumn("rest", F.col("tokens_granted") - F.col("epochs") * F.col("supply"))
               .select(*keys, "epochs", "rest"))
-    grants = settle(grants)
+    grants = small_table(settle(grants))
 
-    placed = (sized.join(F.broadcast(grants), keys).withColumn("place", epoch_order(plan, "doc_id"))
+    placed = (sized.join(grants, keys).withColumn("place", epoch_order(plan, "doc_id"))
               .withColumn("coarse", F.shiftright("place", 56)).withColumn("fine", F.shiftright("place", 48)))
     fine = placed.groupBy(*keys, "rest", "coarse", "fine").agg(F.sum("tokens").alias("tokens"))
     coarse = fine.groupBy(*keys, "rest", "coarse").agg(F.sum("tokens").alias("tokens"))
     in_coarse = crossing(coarse, keys, ["coarse"])
     in_fine = crossing(fine.drop("rest").join(in_coarse.drop("tokens"), [*keys, "coarse"]), keys, ["fine"])
     last = crossing(placed.select(*keys, "coarse", "fine", "place", "tokens")
-                    .join(F.broadcast(in_fine.drop("tokens")), [*keys, "coarse", "fine"]), keys, ["place"])
+                    .join(small_table(settle(in_fine.drop("tokens"))), [*keys, "coarse", "fine"]), keys, ["place"])
     # The document in which the budget ends is taken if most of it still fits.
     last_place = F.when(2 * F.col("rest") >= F.col("tokens"), F.col("place")).otherwise(F.col("place") - 1)
     return grants.select(*keys, "epochs").join(
@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
     """
     tokens = F.regexp_count(whole_text("text"), F.lit(r"[^ \t-\r]+")).cast("long")
     sized = settle(docs.select("doc_id", *leaf_columns(plan), tokens.alias("tokens")))
-    cuts = settle(epoch_cuts(sized, plan)).select(
+    cuts = small_table(settle(epoch_cuts(sized, plan))).select(
         *(F.col(k).alias(f"{k}_name") for k in LEVELS), "epochs", "last_place")
     drawn = docs.select(F.struct("*").alias("doc"), F.struct(*leaf_columns(plan)).alias("leaf"), "doc_id")
     drawn = drawn.join(cuts, [F.col(f"leaf.{k}") == F.col(f"{k}_name") for k in LEVELS])
