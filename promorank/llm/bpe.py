@@ -1,8 +1,9 @@
 """Texts encoded to the ids of a byte-pair vocabulary with word ends, and back.
 
-Words that make up a fixed share of the corpus are merged once and compiled into a
-memory-mapped lexicon, which is shipped to every machine. All other words go
-through the merge rules where they occur, so the ids are exact for every word.
+No token crosses white space. Strings between white space that make up a fixed share
+of the corpus are encoded once and compiled into a memory-mapped lexicon, which is
+shipped to every machine. All others go through the merge rules where they occur,
+so the ids are exact for every text.
 
 Token ids are kept as one binary value per text: little-endian unsigned 32-bit
 numbers, the form in which training jobs read them.
@@ -16,7 +17,9 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -27,13 +30,15 @@ from promorank.llm.corpus import corpus_table, settle, ship_file, whole_text
 from promorank.llm.lexicon import Lexicon, compile_lexicon
 
 VOCABULARY = "word_bpe_49k.json"
-#: A word is listed in the lexicon if at least one of so many words is this one; no more words can be.
-LISTED_SHARE = 50_000
-#: Ids of so many words are remembered by a process.
-REMEMBERED = 200_000
+#: A string is listed in the lexicon if at least one of so many is this one; no more can be.
+LISTED_SHARE = 500_000
+#: Ids of so many strings are remembered by a process.
+REMEMBERED = 300_000
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
+#: Python splits texts at these characters too, but the vocabulary takes them for symbols.
+SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 
 def byte_letters() -> list[str]:
@@ -52,16 +57,23 @@ class WordBpe:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in found["model"]["merges"])
         self.ranks = {tuple(m): i for i, m in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        every = self.ids | self.special
+        self.tokens = np.full(max(every.values()) + 1, "", dtype=object)
+        self.tokens[list(every.values())] = list(every)
         self.letters = byte_letters()
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text, lower-cased, without white space."""
+    def strings(self, text: str) -> list[str]:
+        """The strings between white space, lower-cased."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
             text = text.replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-        return WORD.findall(text.lower())
+        text = text.lower()
+        return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+    def encode(self, string: str) -> list[int]:
+        """The ids of a string without white space."""
+        return [i for word in WORD.findall(string) for i in self.merge(word)]
 
     def parts(self, text: str) -> list[str]:
         """Text between the special tokens at even places, and the tokens at odd ones."""
@@ -71,48 +83,56 @@ class WordBpe:
         """The ids of a word: its bytes, joined pair by pair, the earliest rule first."""
         symbols = [self.letters[b] for b in word.encode()]
         symbols[-1] += WORD_END
-        ranks, none = self.ranks, len(self.ranks)
-        while len(symbols) > 1:
-            found = [ranks.get(pair, none) for pair in zip(symbols, symbols[1:])]
-            best = min(found)
-            if best == none:
-                break
+        rank, none = self.ranks.get, len(self.ranks)
+        found = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
+        while found and (best := min(found)) < none:
             at = found.index(best)
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at] += symbols.pop(at + 1)
+            found.pop(at)
+            if at:
+                found[at - 1] = rank((symbols[at - 1], symbols[at]), none)
+            if at < len(found):
+                found[at] = rank((symbols[at], symbols[at + 1]), none)
         return [self.ids[s] for s in symbols if s in self.ids]
 
 
-class WordIds(dict):
-    """Packed ids by word: from the lexicon if listed, else merged; the newest are remembered."""
+@lru_cache(maxsize=2)
+def read_rules(spec: str) -> WordBpe:
+    """The rules of a vocabulary file, read once per process."""
+    return WordBpe(spec)
+
+
+class StringIds(dict):
+    """Packed ids by string: from the lexicon if listed, else merged; the newest are remembered."""
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon):
         super().__init__()
         self.bpe, self.lexicon = bpe, lexicon
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.lexicon.find(word.encode())
+    def __missing__(self, string: str) -> bytes:
+        ids = self.lexicon.find(string.encode())
         if ids is None:
-            ids = b"".join(i.to_bytes(4, "little") for i in self.bpe.merge(word))
+            ids = b"".join(i.to_bytes(4, "little") for i in self.bpe.encode(string))
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = ids
+        self[string] = ids
         return ids
 
 
-def frequent_words(docs: DataFrame, spec: str, text: str = "text") -> list[str]:
-    """The words that make up at least ``1 / LISTED_SHARE`` of all words in ``docs``.
+def frequent_strings(docs: DataFrame, spec: str, text: str = "text") -> list[str]:
+    """The strings between white space that make up at least ``1 / LISTED_SHARE`` of all in ``docs``.
 
-    A word that reaches this share overall reaches it in some task, so each task
-    reports only the words that do so in its own rows.
+    A string that reaches this share overall reaches it in some task, so each task
+    reports only those that do so in its own rows.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, seen, total = WordBpe(spec), Counter(), 0
+        bpe, seen, total = read_rules(spec), Counter(), 0
         for batch in batches:
             for body in batch["text"]:
-                found = bpe.words(body)
+                found = bpe.strings(body)
                 seen.update(found)
                 total += len(found)
-            if len(seen) > 10 * LISTED_SHARE:  # those seen once or twice in so many can't get there
+            if len(seen) > REMEMBERED:
                 yield report(seen, total)
                 seen, total = Counter(), 0
         yield report(seen, total)
@@ -132,40 +152,43 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, spec: str, listed: list[str]):
         self.spec = spec
-        bpe = WordBpe(spec)
+        bpe = read_rules(spec)
         self.file = ship_file(spark, f"lexicon-{uuid.uuid4().hex[:12]}",
-                              compile_lexicon((w.encode(), bpe.merge(w)) for w in listed))
+                              compile_lexicon((w.encode(), bpe.encode(w)) for w in listed))
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a text, without added marks; null counts as empty."""
-        spec, file = self.spec, self.file
+        return self.column(text, decoded=False)["ids"]
 
-        @F.pandas_udf("binary")
-        def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = WordBpe(spec)
-            ids = WordIds(bpe, Lexicon(SparkFiles.get(file)))
-            special = {t: i.to_bytes(4, "little") for t, i in bpe.special.items()}
+    def round_trip(self, text: Column) -> Column:
+        """The packed ids of a text, and the tokens decoded from them: ``ids`` and ``decoded``."""
+        return self.column(text, decoded=True)
 
-            def encoded(text: str) -> bytes:
-                return b"".join(special[part] if k % 2 else b"".join(map(ids.__getitem__, bpe.words(part)))
-                                for k, part in enumerate(bpe.parts(text)))
+    def column(self, text: Column, decoded: bool) -> Column:
+        spec, file = self.spec, self.file
 
+        @F.pandas_udf("ids binary, decoded string")
+        def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            bpe = read_rules(spec)
+            known = StringIds(bpe, Lexicon(SparkFiles.get(file)))
             for texts in batches:
-                yield pd.Series([encoded(t) for t in texts], dtype=object)
+                ids = [encode(t, bpe, known) for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [decode(i, bpe) if decoded else None for i in ids]},
+                                   dtype=object)
+
+        return packed(F.coalesce(text, F.lit("")))
 
-        return packed_ids(F.coalesce(text, F.lit("")))
 
-    def decode(self, ids: Column) -> Column:
-        """The tokens of packed ids, separated by blanks, word ends and special tokens included."""
-        spec = self.spec
+def encode(text: str, bpe: WordBpe, known: StringIds) -> bytes:
+    """The packed ids of a text; special tokens written out in it become their own ids."""
+    return b"".join(bpe.special[part].to_bytes(4, "little") if k % 2
+                    else b"".join(map(known.__getitem__, bpe.strings(part)))
+                    for k, part in enumerate(bpe.parts(text)))
 
-        @F.pandas_udf("string")
-        def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            token = WordBpe(spec).tokens.__getitem__
-            for packed in batches:
-                yield pd.Series([" ".join(map(token, memoryview(p).cast("I"))) for p in packed], dtype=object)
 
-        return tokens(ids)
+def decode(ids: bytes, bpe: WordBpe) -> str:
+    """The tokens of packed ids, separated by blanks, word ends and special tokens included."""
+    return " ".join(bpe.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -175,17 +198,16 @@ def read_vocabulary(folder: str | None = None) -> str:
 
 
 def corpus_encoder(docs: DataFrame, folder: str | None = None) -> Encoder:
-    """An encoder whose lexicon lists the frequent words of ``docs``."""
+    """An encoder whose lexicon lists the frequent strings of ``docs``."""
     spec = read_vocabulary(folder)
-    return Encoder(docs.sparkSession, spec, frequent_words(docs, spec))
+    return Encoder(docs.sparkSession, spec, frequent_strings(docs, spec))
 
 
 def token_digests_job(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = corpus_table(spark, root, "documents")
     encoder = corpus_encoder(docs)
-    ids = docs.select("doc_id", encoder.encode(F.col("text")).alias("ids"))
-    return (ids.select("doc_id", "ids", encoder.decode(F.col("ids")).alias("decoded"))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+    read = docs.select("doc_id", encoder.round_trip(F.col("text")).alias("read")).select("doc_id", "read.*")
+    return read.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

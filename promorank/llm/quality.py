@@ -25,7 +25,7 @@ from promorank.llm.corpus import corpus_table, whole_text
 
 #: Labelled rows of either class that a fit reads at most, and the longest text among them.
 SAMPLE_ROWS = 3000
-SAMPLE_CHARS = 20_000
+SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 112_640
 #: Dictionaries are trained on pieces of this size, about that of a small document.
 PIECE_BYTES = 4096
@@ -82,17 +82,28 @@ class QualityModel:
         return probability(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit a model on rows of ``text`` and ``quality`` (1 good, 0 bad; others are left out).
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document is kept from training, by a checksum of its identifier."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
-    Up to ``SAMPLE_ROWS`` rows of either class are taken, in the order of a hash of
-    their text. Half train the dictionaries and half the curve. Both classes need at
-    least some text.
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit a model on ``docs`` (``doc_id, text``) whose ``labels`` give a ``quality`` of 1 (good) or 0 (bad).
+
+    Documents kept for testing are not read. Up to ``SAMPLE_ROWS`` labels of either
+    class are drawn by a hash of their doc_id, and only their texts are fetched; empty
+    and very long ones are left out. Half train the dictionaries and half the curve.
+    Other labels, and labels without a document, count for nothing.
     """
-    rows = labelled.select(whole_text("text").cast("binary").alias("text"), "quality").filter(
-        F.length("text").between(1, SAMPLE_CHARS))
-    sample = {q: [bytes(r.text) for r in rows.filter(F.col("quality") == q).orderBy(F.xxhash64("text"))
-                  .limit(SAMPLE_ROWS).collect()] for q in (1, 0)}
+    marks = labels.filter(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
+    count = {r.quality: r["count"] for r in marks.groupBy("quality").count().collect()}
+    drawn = [marks.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+             for q in (1, 0)]
+    rows = (docs.select("doc_id", whole_text("text").cast("binary").alias("text"))
+            .join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+            .filter(F.length("text").between(1, SAMPLE_BYTES)).collect())
+    rows.sort(key=lambda r: (r.doc_id, r.quality))
+    sample = {q: [bytes(r.text) for r in rows if r.quality == q] for q in (1, 0)}
     if min(map(len, sample.values())) < 2:
         raise ValueError("a quality model needs labelled texts of both classes")
 
@@ -106,28 +117,15 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
     good, bad = (dictionary(sample[q][::2]) for q in (1, 0))
     seen = [size_difference(sample[q][1::2], good, bad) for q in (1, 0)]
-    share = rows.groupBy("quality").count().collect()
-    count = {r.quality: r["count"] for r in share if r.quality in (0, 1)}
     slope, intercept = logistic_fit(np.concatenate(seen), np.repeat([1.0, 0.0], [len(seen[0]), len(seen[1])]))
     # The curve saw both classes in other shares than the corpus has.
     intercept += float(np.log(count[1] / count[0]) - np.log(len(seen[0]) / len(seen[1])))
     return QualityModel(good, bad, slope, intercept)
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """Whether a document is kept from training, by a checksum of its identifier."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``quality`` of the labelled documents that may be learned from."""
-    marks = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").filter(~held_out()).join(marks, "doc_id").select("text", "quality")
-
-
 def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     docs = corpus_table(spark, root, "documents")
-    model = fit_quality(labelled_texts(docs, corpus_table(spark, root, "labels")))
+    model = fit_quality(docs, corpus_table(spark, root, "labels"))
     return (docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int")))
