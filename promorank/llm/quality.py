@@ -4,7 +4,8 @@ Two zstandard dictionaries are trained, one from good and one from bad texts. A
 document that resembles the good texts gets shorter with their dictionary. The
 difference of the two compressed sizes, divided by their sum, is turned into a
 probability by a logistic curve fitted on labelled texts that neither dictionary
-has seen.
+has seen. The curve also takes how far the text shrinks at all: texts that repeat a
+few words shrink to almost nothing with either dictionary.
 
 The model is fitted on a bounded sample of labelled rows and is a few hundred
 kilobytes; every document is then scored over its whole text.
@@ -34,52 +35,60 @@ LEVEL = 3
 ACCEPT = 0.3
 
 
-def size_difference(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
-    """(bad - good) / (bad + good) of the compressed sizes: above 0 where the good dictionary helps more."""
+def compression_signs(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """Per text (bad - good) / (bad + good) of the compressed sizes, and the logarithm of their share of the text.
+
+    The first is above 0 where the good dictionary helps more.
+    """
     sizes = []
     for raw in (good, bad):
         words = zstandard.ZstdCompressionDict(raw)
         words.precompute_compress(level=LEVEL)
         tool = zstandard.ZstdCompressor(dict_data=words, write_dict_id=False, write_content_size=False)
         sizes.append(np.array([len(tool.compress(t)) for t in texts], dtype=float))
-    return (sizes[1] - sizes[0]) / (sizes[0] + sizes[1])
+    both = sizes[0] + sizes[1]
+    lengths = np.array([len(t) for t in texts], dtype=float)
+    return np.column_stack([(sizes[1] - sizes[0]) / both, np.log(both / (2 * lengths + 20))])
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of P(y = 1) by Newton's method, with a weak pull towards 0."""
+def logistic_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``x``, and a last one for all rows, of P(y = 1), by Newton's method."""
     design = np.column_stack([x, np.ones(len(x))])
-    beta = np.zeros(2)
+    weights = np.zeros(design.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - 1e-3 * beta
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        p = probability(design[:, :-1], weights)
+        slope = design.T @ (y - p) - 1e-4 * weights
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-4 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
-        beta = beta + step
-        if np.abs(step).max() < 1e-8:
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(beta[1])
+    return weights
+
+
+def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries and the curve from size difference to probability."""
+    """Two dictionaries and the weights of the curve from compressed sizes to a probability."""
 
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    weights: tuple[float, ...]
 
     def score(self, text: Column) -> Column:
         """The probability, from 0 to 1, that a text is good; null counts as empty."""
         model = self
 
         @F.pandas_udf("double")
-        def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                x = model.slope * size_difference(list(texts), model.good, model.bad) + model.intercept
-                yield pd.Series(1 / (1 + np.exp(-np.clip(x, -30, 30))))
+                signs = compression_signs(list(texts), model.good, model.bad)
+                yield pd.Series(probability(signs, np.array(model.weights)))
 
-        return probability(F.coalesce(text, F.lit("")).cast("binary"))
+        return quality(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -116,11 +125,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             return b"".join(texts)[-DICTIONARY_BYTES:]
 
     good, bad = (dictionary(sample[q][::2]) for q in (1, 0))
-    seen = [size_difference(sample[q][1::2], good, bad) for q in (1, 0)]
-    slope, intercept = logistic_fit(np.concatenate(seen), np.repeat([1.0, 0.0], [len(seen[0]), len(seen[1])]))
+    seen = [compression_signs(sample[q][1::2], good, bad) for q in (1, 0)]
+    weights = logistic_fit(np.concatenate(seen), np.repeat([1.0, 0.0], [len(seen[0]), len(seen[1])]))
     # The curve saw both classes in other shares than the corpus has.
-    intercept += float(np.log(count[1] / count[0]) - np.log(len(seen[0]) / len(seen[1])))
-    return QualityModel(good, bad, slope, intercept)
+    weights[-1] += np.log(count[1] / count[0]) - np.log(len(seen[0]) / len(seen[1]))
+    return QualityModel(good, bad, tuple(weights.tolist()))
 
 
 def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
