@@ -22,10 +22,11 @@ def settle(df: DataFrame) -> DataFrame:
     """Write a table that several later steps read to the shared checkpoint folder.
 
     Later steps read the files instead of repeating the work, and an executor
-    that is lost afterwards takes none of them with it.
+    that is lost afterwards takes none of them with it. Columns get identities of their
+    own, so the result can be joined with the tables that it was made from.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return df.select(*(F.col(f"`{c}`").alias(c) for c in df.columns)).checkpoint()
 
 
 def small_table(df: DataFrame, most: int = 50_000) -> DataFrame:

@@ -102,7 +102,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     Documents kept for testing are not read. Up to ``SAMPLE_ROWS`` labels of either
     class are drawn by a hash of their doc_id, and only their texts are fetched; empty
     and very long ones are left out. Half train the dictionaries and half the curve.
-    Other labels, and labels without a document, count for nothing.
+    Other labels, and labels without a document, count for nothing. Without at least
+    two texts of both classes there is nothing to tell apart: every text then gets
+    the share of good labels as its score.
     """
     marks = labels.filter(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
     count = {r.quality: r["count"] for r in marks.groupBy("quality").count().collect()}
@@ -114,7 +116,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rows.sort(key=lambda r: (r.doc_id, r.quality))
     sample = {q: [bytes(r.text) for r in rows if r.quality == q] for q in (1, 0)}
     if min(map(len, sample.values())) < 2:
-        raise ValueError("a quality model needs labelled texts of both classes")
+        odds = np.log((count.get(1, 0) + 1) / (count.get(0, 0) + 1))
+        return QualityModel(bytes(8), bytes(8), (0.0, 0.0, float(odds)))
 
     def dictionary(texts: list[bytes]) -> bytes:
         pieces = [t[i:i + PIECE_BYTES] for t in texts for i in range(0, len(t), PIECE_BYTES)]
