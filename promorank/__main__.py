@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m promorank JOB --root TABLES [--date YYYY-MM-DD] [--first YYYY-MM-DD] [--output PATH]
+    python -m promorank JOB --root TABLES [--date YYYY-MM-DD] [--first YYYY-MM-DD] [--own-runs] [--output PATH]
 
 JOB is a job name such as ``daily_recommendation_run``, ``candidate_pool`` or
-``purchase_mode_breakdown``. The session comes from the environment
+``purchase_mode_breakdown``. Without a date the daily job runs the first date that
+is due, so calling it again moves on by a day. ``--own-runs`` adds what the daily job
+has stored to reports on runs, recommendations and drift. The session comes from the environment
 (``spark-submit`` settings on a cluster, a local session otherwise). Without
 ``--output`` the first rows are printed; with it the result is written as
 Parquet.
@@ -17,11 +19,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from promorank.plans import (daily_run, feature_jobs, monitoring_jobs, ranking_jobs, report_jobs, rule_jobs,
-                             source_jobs, stream_jobs)
+from promorank.plans import (daily_run, feature_jobs, monitoring_jobs, promotion_jobs, ranking_jobs,
+                             report_jobs, rule_jobs, source_jobs, stream_jobs)
 from promorank.session import SESSION_DEFAULTS, ensure_checkpoint_dir
 
-MODULES = [feature_jobs, ranking_jobs, daily_run, monitoring_jobs, report_jobs, rule_jobs, source_jobs,
+MODULES = [feature_jobs, ranking_jobs, daily_run, monitoring_jobs, promotion_jobs, report_jobs, rule_jobs, source_jobs,
            stream_jobs]
 
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--date", help="run date, YYYY-MM-DD (the last date for backfills)")
     parser.add_argument("--first", help="first date of a backfill range, YYYY-MM-DD")
+    parser.add_argument("--own-runs", action="store_true", help="report on the daily job's own output too")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
@@ -58,6 +61,12 @@ def main(argv: list[str] | None = None) -> None:
         if key is None:
             raise SystemExit(f"{args.job} takes no run date")
         kwargs[key] = dt.date.fromisoformat(args.date)
+    elif fn is daily_run.daily_recommendation_run:
+        kwargs["day"] = daily_run.next_due_date(spark, args.root)
+    if args.own_runs:
+        if "own_runs" not in inspect.signature(fn).parameters:
+            raise SystemExit(f"{args.job} doesn't report on runs")
+        kwargs["own_runs"] = True
     if args.first:
         if "first" not in inspect.signature(fn).parameters:
             raise SystemExit(f"{args.job} takes no date range")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that a job forces into a broadcast. Beyond it the join
 # is left to the planner (sort-merge with adaptive skew handling).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -84,7 +84,7 @@ def ascii_lower(col: F.Column) -> F.Column:
 
 def customer_search(customers: DataFrame, text: str, n: int = 20) -> DataFrame:
     """Customers whose name contains ``text`` (ASCII case ignored, % and _ wildcards), by name."""
-    pattern = "%" + text.translate(str.maketrans(UPPER, LOWER)) + "%"
+    pattern = "%" + text.translate(str.maketrans(UPPER, LOWER)).replace("\\", "\\\\") + "%"
     hit = ascii_lower(F.col("business_name")).like(pattern)
     top = (customers.filter(hit).select("customer_id", "business_name", "business_type")
            .orderBy("business_name", "customer_id").limit(n))

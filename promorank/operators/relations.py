@@ -38,6 +38,11 @@ def in_window(ts_col: str, day: dt.date, days: int | None):
     return cond
 
 
+def on_day(ts_col: str, day: dt.date):
+    """Timestamps of one calendar day, as a range that the Parquet scan can filter by."""
+    return (F.col(ts_col) >= midnight(day)) & (F.col(ts_col) < midnight(day + dt.timedelta(days=1)))
+
+
 def active_offers(offers: DataFrame, products: DataFrame, day: dt.date) -> DataFrame:
     """Offers valid on ``day`` (both ends included) with their product's columns."""
     d = F.lit(day)

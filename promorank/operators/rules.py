@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promorank.functions.columns import discount_depth, scope_admits, seeded_hash, weekday_monday0
-from promorank.operators.relations import expand_with
+from promorank.operators.relations import expand_with, on_day
 from promorank.settings import (CATEGORY_WEIGHTS, CHANNEL_WEIGHTS, SEASONS, SUBTYPE_CATEGORY_AFFINITY,
                                 SUBTYPE_PROFILES, WEEKDAY_MULTIPLIERS)
 
@@ -61,18 +61,22 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("num_items") == F.coalesce(F.col("_n"), F.lit(0))).alias("count_matches"))
 
 
+def offer_cost() -> F.Column:
+    """What one redemption costs, from ``offer_type``, ``discount_value`` and ``tier1_price``; not rounded."""
+    price, v, t = F.col("tier1_price"), F.col("discount_value"), F.col("offer_type")
+    return (F.when(t.isin("percentage", "volume_bonus"), price * v / 100.0)
+            .when(t == "fixed_amount", F.least(v, price))
+            .when(t == "buy_x_get_y", price)
+            .when(t == "bundle", v).otherwise(F.lit(0.0)))
+
+
 def redemption_cost(redemptions: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
     """Cost of each redemption from the offer type and the product's base price, to the cent."""
     j = (redemptions.select("redemption_id", "offer_id", "discount_amount_applied")
          .join(offers.select("offer_id", "product_id", "offer_type", "discount_value"), "offer_id")
          .join(products.select("product_id", "tier1_price"), "product_id"))
-    price, v, t = F.col("tier1_price"), F.col("discount_value"), F.col("offer_type")
-    cost = (F.when(t.isin("percentage", "volume_bonus"), price * v / 100.0)
-            .when(t == "fixed_amount", F.least(v, price))
-            .when(t == "buy_x_get_y", price)
-            .when(t == "bundle", v).otherwise(F.lit(0.0)))
     return j.select("redemption_id", "offer_type",
-                    F.round(cost.cast("decimal(20,8)"), 2).cast("double").alias("cost"),
+                    F.round(offer_cost().cast("decimal(20,8)"), 2).cast("double").alias("cost"),
                     F.col("discount_amount_applied").alias("stored"))
 
 
@@ -156,18 +160,17 @@ def delivery_plan(recs: DataFrame, customers: DataFrame) -> DataFrame:
 def daily_activity_summary(orders: DataFrame, lines: DataFrame, customers: DataFrame, impressions: DataFrame,
                            redemptions: DataFrame, day: dt.date) -> DataFrame:
     """One row of the day's activity: counts, redemption rate, orders per type, basket and top category."""
-    d = F.lit(day)
-    o = orders.filter(F.to_date("order_timestamp") == d).dropDuplicates(["order_id"])
+    o = orders.filter(on_day("order_timestamp", day)).dropDuplicates(["order_id"])
     typed = o.join(customers.select("customer_id", "business_type"), "customer_id", "left")
     per_type = [F.count_if(F.col("business_type") == t).alias(f"{t}_orders")
                 for t in ("horeca", "trader", "sco", "freelancer")]
     oa = typed.agg(F.count(F.lit(1)).alias("orders"), *per_type,
                    F.round(F.avg("num_items"), 1).alias("mean_basket"), F.lit(1).alias("_k"))
-    ia = (impressions.filter(F.to_date("shown_timestamp") == d)
+    ia = (impressions.filter(on_day("shown_timestamp", day))
           .agg(F.count_distinct("impression_id").alias("impressions"), F.lit(1).alias("_k")))
-    ra = (redemptions.filter(F.to_date("redeemed_timestamp") == d)
+    ra = (redemptions.filter(on_day("redeemed_timestamp", day))
           .agg(F.count_distinct("redemption_id").alias("redemptions"), F.lit(1).alias("_k")))
-    cats = (lines.filter(F.to_date("order_timestamp") == d)
+    cats = (lines.filter(on_day("order_timestamp", day))
             .groupBy("category").agg(F.count_distinct("order_item_id").alias("n"))
             .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("category"))).alias("top"), F.lit(1).alias("_k")))
     j = oa.join(ia, "_k").join(ra, "_k").join(cats, "_k")
@@ -259,17 +262,19 @@ def calendar_frame(spark: SparkSession, first: dt.date, last: dt.date) -> DataFr
 def visit_propensity(customers: DataFrame, calendar: DataFrame, scale: float = 0.6) -> DataFrame:
     """Per customer and date: min(1, weekly frequency / 7 * weekday * season * 0.6).
 
-    The calendar (one row per date) is small and broadcast; unknown subtypes or
-    types give no row.
+    The calendar (one row per date) is small and broadcast. Types and subtypes are
+    read without regard to case and surrounding blanks. An unknown subtype counts as
+    one visit a week, an unknown type has no weekday pattern.
     """
     spark = customers.sparkSession
     prof = profile_frame(spark).select("business_subtype", "weekly_frequency")
     wk = spark.createDataFrame([(t, i, float(m)) for t, ms in WEEKDAY_MULTIPLIERS.items() for i, m in enumerate(ms)],
                                "business_type string, weekday int, weekday_multiplier double")
-    c = customers.select("customer_id", "business_type", "business_subtype").join(F.broadcast(prof),
-                                                                                   "business_subtype")
-    j = expand_with(c, calendar).join(F.broadcast(wk), ["business_type", "weekday"])
-    p = F.least(F.lit(1.0), F.col("weekly_frequency") / 7.0 * F.col("weekday_multiplier")
+    names = [F.lower(F.trim(c)).alias(c) for c in ("business_type", "business_subtype")]
+    c = customers.select("customer_id", *names).join(F.broadcast(prof), "business_subtype", "left")
+    j = expand_with(c, calendar).join(F.broadcast(wk), ["business_type", "weekday"], "left")
+    p = F.least(F.lit(1.0), F.coalesce("weekly_frequency", F.lit(1.0)) / 7.0
+                * F.coalesce("weekday_multiplier", F.lit(1.0))
                 * F.col("season_multiplier") * F.lit(scale))
     return j.select("customer_id", "visit_date", p.alias("visit_probability"))
 
@@ -306,7 +311,8 @@ def select_promo_products(products: DataFrame, n: int, floor: int = 2, seed: int
 
     Remaining slots are split by largest remainders of the weight-proportional
     quota, capped by each category's size; within a category products are taken
-    in seeded-hash order. Quotas are computed on the category table (bounded by
+    in seeded-hash order. If n is too small for the floor, the categories with the
+    greatest weights come first. Quotas are computed on the category table (bounded by
     the taxonomy), then a per-category ``row_number`` selects the products.
     """
     spark = products.sparkSession
@@ -316,7 +322,10 @@ def select_promo_products(products: DataFrame, n: int, floor: int = 2, seed: int
     sizes = products.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
     cat = sizes.join(categories, "category", "left").fillna(0.0, ["weight"]).collect()
     # Quota arithmetic runs on at most one row per category.
-    base = {r["category"]: min(floor, r["size"]) for r in cat}
+    base, free = {}, n
+    for r in sorted(cat, key=lambda r: (-r["weight"], r["category"] or "")):
+        base[r["category"]] = min(floor, r["size"], free)
+        free -= base[r["category"]]
     remaining = max(0, n - sum(base.values()))
     total_w = sum(r["weight"] for r in cat) or 1.0
     exact = {r["category"]: remaining * r["weight"] / total_w for r in cat}

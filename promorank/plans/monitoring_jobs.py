@@ -14,7 +14,7 @@ from promorank.plans.dates import baseline_date, latest_run_date, next_run_date
 from promorank.plans.feature_jobs import (LATEST_SCORE_DATE_SQL, NEXT_RUN_DATE_SQL,
                                           customer_line_features_sql, customer_order_features_sql)
 from promorank.plans.report_jobs import recs_sql
-from promorank.plans.warehouse import output_path
+from promorank.plans.warehouse import output_path, report_tables
 from promorank.settings import DEFAULT, DRIFT_FEATURES
 from promorank.sources.sinks import RunLog, read_partition, write_partition
 from promorank.sources.tables import Tables
@@ -50,8 +50,14 @@ def offline_evaluation_job(spark: SparkSession, root: str, day: dt.date | None =
     day = day or latest_run_date(t.offer_scores)
     metrics = offline_metrics_for(t, day, k)
     log = RunLog(spark, output_path(spark, root, "run_log"))
-    rows = log.run_step(day, "evaluate", lambda: [r.asDict() for r in metrics.collect()])
-    return spark.createDataFrame(rows, metrics.schema) if rows else spark.createDataFrame([], metrics.schema)
+    rows = []
+
+    def evaluate() -> dict:
+        rows.extend(r.asDict() for r in metrics.collect())
+        return rows[0] if rows else {"n_customers_evaluated": 0}
+
+    log.run_step(day, "evaluate", evaluate)
+    return spark.createDataFrame(rows, metrics.schema)
 
 
 def random_baseline_for(t: Tables, day: dt.date, k: int, seed: int) -> DataFrame:
@@ -106,20 +112,20 @@ def feature_drift_report_job(spark: SparkSession, root: str, baseline: dt.date |
     return stored.select("feature_name", "psi_value", "severity", "dropped_values")
 
 
-def drift_retrain_signal_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.drift_retrain_signal(Tables(spark, root).drift_log, DEFAULT.drift_retrain_alerts)
+def drift_retrain_signal_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    return drift.drift_retrain_signal(report_tables(spark, root, own_runs).drift_log, DEFAULT.drift_retrain_alerts)
 
 
-def drift_history_job(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
-    return drift.drift_history(Tables(spark, root).drift_log, days)
+def drift_history_job(spark: SparkSession, root: str, days: int = 30, own_runs: bool = False) -> DataFrame:
+    return drift.drift_history(report_tables(spark, root, own_runs).drift_log, days)
 
 
-def drift_matrix_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.drift_matrix(Tables(spark, root).drift_log)
+def drift_matrix_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    return drift.drift_matrix(report_tables(spark, root, own_runs).drift_log)
 
 
-def drift_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.drift_alerts(Tables(spark, root).drift_log)
+def drift_alerts_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    return drift.drift_alerts(report_tables(spark, root, own_runs).drift_log)
 
 
 # --- DuckDB statements ---------------------------------------------------------------------

@@ -20,6 +20,7 @@ from promorank.plans.dates import latest_run_date, next_run_date
 from promorank.plans.feature_jobs import (LATEST_SCORE_DATE_SQL,
                                           customer_line_features_sql, customer_order_features_sql,
                                           offer_features_sql)
+from promorank.plans.warehouse import report_tables
 from promorank.sources.tables import Tables
 
 DEFAULT_SEARCH_TEXT = "srl"
@@ -37,20 +38,20 @@ def _all_lines(t: Tables) -> DataFrame:
 # --- lookups -------------------------------------------------------------------------------
 
 def recommendation_feed_job(spark: SparkSession, root: str, day: dt.date | None = None,
-                            category: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
+                            category: str | None = None, own_runs: bool = False) -> DataFrame:
+    t = report_tables(spark, root, own_runs)
     recs, _ = _recs(t, day)
     return lookups.recommendation_feed(recs, t.customers, t.offers, t.products, category)
 
 
-def recommendation_explain_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def recommendation_explain_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    t = report_tables(spark, root, own_runs)
     recs, _ = _recs(t)
     return lookups.recommendation_explain(recs, t.offers)
 
 
-def recommended_customers_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
-    t = Tables(spark, root)
+def recommended_customers_job(spark: SparkSession, root: str, n: int = 200, own_runs: bool = False) -> DataFrame:
+    t = report_tables(spark, root, own_runs)
     return lookups.recommended_customers(t.offer_scores, t.customers, n)
 
 
@@ -77,28 +78,28 @@ def catalog_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return lookups.catalog_labels(Tables(spark, root).products)
 
 
-def latest_step_result_job(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.latest_step_result(Tables(spark, root).run_log)
+def latest_step_result_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    return lookups.latest_step_result(report_tables(spark, root, own_runs).run_log)
 
 
-def metrics_history_job(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    return lookups.metrics_history(Tables(spark, root).run_log, n)
+def metrics_history_job(spark: SparkSession, root: str, n: int = 30, own_runs: bool = False) -> DataFrame:
+    return lookups.metrics_history(report_tables(spark, root, own_runs).run_log, n)
 
 
-def recent_runs_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return lookups.recent_runs(Tables(spark, root).run_log, n)
+def recent_runs_job(spark: SparkSession, root: str, n: int = 10, own_runs: bool = False) -> DataFrame:
+    return lookups.recent_runs(report_tables(spark, root, own_runs).run_log, n)
 
 
-def run_health_job(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.run_health(Tables(spark, root).run_log)
+def run_health_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    return lookups.run_health(report_tables(spark, root, own_runs).run_log)
 
 
 STATS_TABLES = ["customers", "products", "offers", "store_orders", "order_items", "impressions",
                 "redemptions", "offer_scores", "drift_log", "run_log"]
 
 
-def table_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def table_stats_job(spark: SparkSession, root: str, own_runs: bool = False) -> DataFrame:
+    t = report_tables(spark, root, own_runs)
     return lookups.table_stats({name: getattr(t, name) for name in STATS_TABLES}, t.offer_scores)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promorank.operators import rules
 from promorank.operators.recommendations import recommendations_of
-from promorank.operators.relations import purchase_lines
+from promorank.operators.relations import on_day, purchase_lines
 from promorank.operators.reports import customer_category_profile
 from promorank.plans.dates import latest_run_date, next_run_date
 from promorank.plans.feature_jobs import NEXT_RUN_DATE_SQL
@@ -74,7 +74,7 @@ def daily_activity_summary_job(spark: SparkSession, root: str, day: dt.date | No
     """One day's activity; by default the calendar date of the latest order."""
     t = Tables(spark, root)
     day = day or (next_run_date(t.orders) - dt.timedelta(days=1))
-    lines = purchase_lines(t.items, t.orders, t.products)
+    lines = purchase_lines(t.items, t.orders.filter(on_day("order_timestamp", day)), t.products)
     return rules.daily_activity_summary(t.orders, lines, t.customers, t.impressions, t.redemptions, day)
 
 

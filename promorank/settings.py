@@ -1,8 +1,8 @@
 """Business configuration that changes results.
 
 Scalars live in a frozen dataclass so a caller can pass a modified copy;
-lookup tables are plain Python structures turned into small DataFrames by
-``lookup_frames``. The values are the wholesale-promotion defaults the
+lookup tables are plain Python structures that the rules turn into small
+DataFrames. The values are the wholesale-promotion defaults the
 ranking, retrieval and simulation rules were tuned with.
 """
 
@@ -13,15 +13,6 @@ from dataclasses import dataclass, field
 # Business types and their ordinal code used as a model feature.
 BUSINESS_TYPE_CODES = {"horeca": 0, "trader": 1, "sco": 2, "freelancer": 3}
 
-# Subtypes per business type, in configuration order.
-BUSINESS_SUBTYPES = {
-    "horeca": ["restaurant", "cafe_bar", "hotel", "catering", "fast_food", "bakery_pastry",
-               "ghost_kitchen"],
-    "trader": ["grocery_store", "convenience", "specialty_food", "liquor_store", "general_retail"],
-    "sco": ["office", "hospital_clinic", "school_university", "canteen", "other_org"],
-    "freelancer": ["independent_pro", "small_business"],
-}
-
 # Subtype behaviour profile: (weekly purchase frequency, promo affinity, price sensitivity).
 SUBTYPE_PROFILES = {
     "restaurant": (3.5, 0.25, 0.45),

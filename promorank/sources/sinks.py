@@ -11,7 +11,7 @@ import datetime as dt
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,12 +42,16 @@ def read_dataset(spark: SparkSession, base: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).option("basePath", base).parquet(base)
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path, which may hold wildcards. Storage errors are raised."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def partition_exists(spark: SparkSession, base: str, column: str, value) -> bool:
     """True when a completed write of the partition exists (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(partition_path(base, column, value) + "/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    return path_exists(spark, partition_path(base, column, value) + "/_SUCCESS")
 
 
 RUN_LOG_SCHEMA = SCHEMAS["run_log"]
@@ -72,10 +76,9 @@ class RunLog:
          .write.mode("append").parquet(self.path))
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
 
     def run_step(self, run_date: dt.date, step: str, fn):
         """Run ``fn()``; log start and end. ``fn`` returns a JSON-able result."""
@@ -84,17 +87,23 @@ class RunLog:
         try:
             result = fn()
         except Exception as exc:
-            self._append(run_date, step, "failed", time.perf_counter() - t0, str(exc)[:2000])
+            self._append(run_date, step, "failed", time.perf_counter() - t0, str(exc))
             raise
         meta = json.dumps(result, default=str) if result is not None else None
         self._append(run_date, step, "completed", time.perf_counter() - t0, meta)
         return result
 
-    def completed_steps(self, run_date: dt.date) -> set[str]:
-        rows = (self.read().filter((F.col("run_date") == F.lit(run_date))
-                                   & (F.col("status") == "completed"))
-                .select("step").distinct().collect())
-        return {r[0] for r in rows}
+    def is_finished(self, run_date: dt.date, steps: list[str]) -> bool:
+        """Whether the latest run of ``run_date`` went through all ``steps``.
+
+        Only the newest row of each step counts, and each step has to be newer than
+        the one before it: a rerun that failed or stopped midway leaves the date unfinished.
+        """
+        newest = (self.read().filter((F.col("run_date") == F.lit(run_date)) & F.col("step").isin(*steps))
+                  .groupBy("step").agg(F.max(F.struct("run_id", "status")).alias("row")).collect())
+        rows = {r["step"]: r["row"] for r in newest}
+        ids = [rows[s]["run_id"] for s in steps if s in rows and rows[s]["status"] == "completed"]
+        return len(ids) == len(steps) and ids == sorted(ids)
 
 
 def append_facts(batch: DataFrame, base: str, id_col: str, date_col: str) -> DataFrame:
@@ -102,30 +111,23 @@ def append_facts(batch: DataFrame, base: str, id_col: str, date_col: str) -> Dat
 
     New rows get ids ``max(existing id) + 1`` onwards (from 1 for an empty or
     missing dataset), dense and unique, assigned without a global sort: the
-    batch is checkpointed so its partitioning is fixed, per-partition row
-    counts (one number per partition) give each partition its offset, and a
-    row's id is its partition offset plus its position inside the partition.
+    batch is checkpointed so its partitioning is fixed, a running sum of the row
+    counts per partition gives each partition its offset, and a row's id is its
+    partition's offset plus its position inside the partition.
     Returns the appended rows as written.
     """
     spark = batch.sparkSession
-    try:
-        existing = spark.read.option("basePath", base).parquet(base)
-        start = existing.agg(F.max(id_col)).first()[0] or 0
-    except Exception:
-        start = 0
-    fixed = batch.drop(id_col).checkpoint(eager=True)
-    counts = sorted((r[0], r[1]) for r in fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    offsets, total = {}, int(start)
-    for part, n in counts:
-        offsets[part] = total
-        total += n
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    with_ids = fixed.select(
-        (F.element_at(offset_map, pid) + position + 1).cast("long").alias(id_col),
-        *[F.col(c) for c in fixed.columns])
+    start = 0
+    if path_exists(spark, base):
+        start = spark.read.option("basePath", base).parquet(base).agg(F.max(id_col)).first()[0] or 0
+    fixed = batch.drop(id_col).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    # One row per partition, summed up in a single small task.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (fixed.groupBy("_part").count()
+               .select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")))
+    position = F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
+    with_ids = (fixed.withColumn("_position", position).join(F.broadcast(offsets), "_part")
+                .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_position") + 1).cast("long")))
     with_ids = with_ids.select(*[c for c in batch.columns])
     with_ids.write.mode("append").partitionBy(date_col).parquet(base)
     return with_ids

@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_log": _schema(
         ("run_id", L), ("run_date", DT), ("step", S), ("status", S), ("duration_seconds", D),
         ("metadata", S)),
+    "model_log": _schema(
+        ("refit_id", L), ("train_date", DT), ("model", S), ("validation_auc", D), ("selected", B),
+        ("train_rows", L), ("validation_rows", L), ("fit_seconds", D)),
 }
 
 # Source tables whose identical repeats are collapsed by their id before use.

@@ -14,7 +14,7 @@ import pytest
 from promorank.session import local_session
 
 TABLES = ["customers", "products", "offers", "store_orders", "order_items", "impressions",
-          "redemptions", "offer_scores", "drift_log", "run_log"]
+          "redemptions", "offer_scores", "drift_log", "run_log", "model_log"]
 
 
 def data_dir(name: str) -> str:

@@ -60,18 +60,20 @@ def test_heuristic_propensity_matches_formula(spark):
 
 def test_visit_propensity_matches_formula(spark):
     customers = spark.createDataFrame(
-        [(1, "horeca", "restaurant"), (2, "sco", "office"), (3, "trader", "unknown_subtype")],
+        [(1, "horeca", "restaurant"), (2, "SCO ", "office"), (3, "trader", "unknown_subtype"), (4, None, "office")],
         "customer_id long, business_type string, business_subtype string")
     first, last = dt.date(2025, 12, 8), dt.date(2025, 12, 28)
     got = rules.visit_propensity(customers, rules.calendar_frame(spark, first, last)).toPandas()
     rows = {}
-    for c, t, s in [(1, "horeca", "restaurant"), (2, "sco", "office")]:
+    for c, t, s in [(1, "horeca", "restaurant"), (2, "sco", "office"), (3, "trader", None), (4, None, "office")]:
         d = first
         while d <= last:
             doy = d.timetuple().tm_yday
             season = max([m for lo, hi, m in SEASONS if lo <= doy <= hi], default=1.0)
             season = max(season, 1.0)
-            rows[(c, d)] = min(1.0, SUBTYPE_PROFILES[s][0] / 7 * WEEKDAY_MULTIPLIERS[t][d.weekday()] * season * 0.6)
+            weekly = SUBTYPE_PROFILES[s][0] if s else 1.0
+            weekday = WEEKDAY_MULTIPLIERS[t][d.weekday()] if t else 1.0
+            rows[(c, d)] = min(1.0, weekly / 7 * weekday * season * 0.6)
             d += dt.timedelta(days=1)
     assert len(got) == len(rows)
     for r in got.itertuples():
@@ -104,6 +106,7 @@ def test_select_promo_products_quotas(spark, sf001):
     for cat, size in sizes.items():
         assert per.get(cat, 0) >= min(2, size)
         assert per.get(cat, 0) <= size
+    assert bj.select_promo_products_job(spark, sf001, n=10).count() == 10
     again = bj.select_promo_products_job(spark, sf001, n=50).toPandas()
     assert sorted(again.product_id) == sorted(out.product_id)
 

@@ -54,4 +54,4 @@ def test_run_log_records_start_and_end_and_stops_on_failure(spark, tmp_path):
     rows = log.read().orderBy("run_id").toPandas()
     assert rows[["step", "status"]].values.tolist() == [
         ["features", "started"], ["features", "completed"], ["model", "started"], ["model", "failed"]]
-    assert log.completed_steps(day) == {"features"}
+    assert log.is_finished(day, ["features"]) and not log.is_finished(day, ["features", "model"])
