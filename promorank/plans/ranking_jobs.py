@@ -20,6 +20,7 @@ from promorank.operators.pair_features import interaction_features
 from promorank.operators.recommendations import rank_within_customer
 from promorank.plans.dates import latest_run_date, next_run_date
 from promorank.plans.warehouse import output_path
+from promorank.session import ensure_checkpoint_dir
 from promorank.settings import DEFAULT, Settings
 from promorank.sources import models
 from promorank.sources.sinks import read_partition, write_partition
@@ -79,11 +80,18 @@ def label_impressions_job(spark: SparkSession, root: str, day: dt.date | None =
     return labels_for(t, day)
 
 
+def reused(df: DataFrame, cached: list | None) -> DataFrame:
+    """A table that is read several times: persisted if the caller releases what is in ``cached``, else written."""
+    if cached is None:
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
+    cached.append(df.persist())
+    return df
+
+
 def balanced_labels(t: Tables, day: dt.date, ratio: int, seed: int, cached: list | None = None) -> DataFrame:
-    """Downsampled labels of ``day``; frames persisted on the way are added to ``cached``."""
-    labels = labels_for(t, day).persist()
-    if cached is not None:
-        cached.append(labels)
+    """Downsampled labels of ``day``."""
+    labels = reused(labels_for(t, day), cached)
     return ranking.downsample_negatives(labels, ratio, seed)
 
 
@@ -96,9 +104,7 @@ def downsample_negatives_job(spark: SparkSession, root: str, day: dt.date | None
 
 def split_rows(t: Tables, day: dt.date, seed: int, settings: Settings = DEFAULT,
                cached: list | None = None) -> DataFrame:
-    rows = balanced_labels(t, day, settings.negatives_per_positive, seed, cached).persist()
-    if cached is not None:
-        cached.append(rows)
+    rows = reused(balanced_labels(t, day, settings.negatives_per_positive, seed, cached), cached)
     return ranking.train_validation_split(rows, seed, settings.validation_fraction)
 
 

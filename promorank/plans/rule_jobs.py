@@ -29,7 +29,8 @@ def price_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_total_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    lines = (t.distinct("order_items")
+    # Dealt by order first, repeated lines and totals are both found without another shuffle.
+    lines = (t.items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
              .join(t.products.select("product_id", "tier1_price"), "product_id"))
     return rules.order_totals(t.orders, lines)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promorank.functions.columns import midnight
 from promorank.plans.warehouse import output_path
 from promorank.sources import quality
 from promorank.sources.tables import Tables
@@ -18,20 +21,43 @@ def integrity_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.integrity_report({name: getattr(t, name) for name in INTEGRITY_TABLES})
 
 
-def load_order_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Validate order lines, store clean and quarantined lines by day, return the stored clean lines."""
+def days_between(ts_col: str, first: dt.date, last: dt.date) -> F.Column:
+    """Timestamps from the start of one day to the end of another, as a range the scan can filter by."""
+    return (F.col(ts_col) >= midnight(first)) & (F.col(ts_col) < midnight(last + dt.timedelta(days=1)))
+
+
+def load_order_facts_job(spark: SparkSession, root: str, first: dt.date | None = None,
+                         last: dt.date | None = None) -> DataFrame:
+    """Validate order lines, store clean and quarantined lines by day, return the stored clean lines.
+
+    With ``first`` (and ``last``, the same day by default) only the order days in
+    between are read and replaced. Lines without an order have no day, so only a full load stores them.
+    """
     t = Tables(spark, root)
     path = output_path(spark, root, "order_facts")
-    quality.write_classified(quality.classify_order_lines(t.items, t.orders, t.products), path, "order_date")
+    if first is None:
+        quality.write_classified(quality.classify_order_lines(t.items, t.orders, t.products), path, "order_date")
+    else:
+        orders = t.orders.filter(days_between("order_timestamp", first, last or first))
+        lines = quality.classify_order_lines(t.items, orders, t.products).filter("order_date IS NOT NULL")
+        quality.write_classified(lines, path, "order_date", days_only=True)
     return quality.read_clean(spark, path, quality.ORDER_FACT_COLUMNS, "order_date")
 
 
-def load_event_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Validate impressions and redemptions, store clean and quarantined events by day, return clean ones."""
+def load_event_facts_job(spark: SparkSession, root: str, first: dt.date | None = None,
+                         last: dt.date | None = None) -> DataFrame:
+    """Validate impressions and redemptions, store clean and quarantined events by day, return clean ones.
+
+    With ``first`` (and ``last``, the same day by default) only the days in between are read and replaced.
+    """
     t = Tables(spark, root)
     path = output_path(spark, root, "event_facts")
-    classified = quality.classify_events(t.impressions, t.redemptions, t.customers, t.offers)
-    quality.write_classified(classified, path, "event_date")
+    impressions, redemptions = t.impressions, t.redemptions
+    if first is not None:
+        impressions = impressions.filter(days_between("shown_timestamp", first, last or first))
+        redemptions = redemptions.filter(days_between("redeemed_timestamp", first, last or first))
+    classified = quality.classify_events(impressions, redemptions, t.customers, t.offers)
+    quality.write_classified(classified, path, "event_date", days_only=first is not None)
     return quality.read_clean(spark, path, quality.EVENT_FACT_COLUMNS, "event_date")
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 
 from promorank.operators import evaluation, lookups
-from promorank.plans import monitoring_jobs, rule_jobs
+from promorank.plans import monitoring_jobs, rule_jobs, source_jobs
 from promorank.plans.warehouse import output_path
+from promorank.sources import quality
 from promorank.sources.sinks import RunLog, append_facts
 from promorank.sources.tables import Tables
 
@@ -91,3 +93,24 @@ def test_day_summary_reads_only_its_day(spark, sf001):
     plan = rule_jobs.daily_activity_summary_job(spark, sf001, DAY)._jdf.queryExecution().toString()
     scans = [line for line in plan.split("== Physical Plan ==")[1].splitlines() if "store_orders" in line]
     assert scans and all("GreaterThanOrEqual(order_timestamp" in line for line in scans)
+
+
+def test_loading_one_day_leaves_other_days_alone(spark, sf0001):
+    day = dt.date(2025, 12, 1)
+    full = source_jobs.load_order_facts_job(spark, sf0001).collect()
+    folder = f"{output_path(spark, sf0001, 'order_facts')}/quality=clean"
+    before = {d: sorted(os.listdir(f"{folder}/{d}")) for d in os.listdir(folder) if "=" in d}
+    again = source_jobs.load_order_facts_job(spark, sf0001, first=day).collect()
+    after = {d: sorted(os.listdir(f"{folder}/{d}")) for d in os.listdir(folder) if "=" in d}
+    assert sorted(map(str, again)) == sorted(map(str, full))
+    assert {d for d in before if before[d] != after[d]} == {f"order_date={day}"}
+
+
+def test_quarantine_keeps_rejected_rows_with_their_reason(spark, odd):
+    source_jobs.load_order_facts_job(spark, odd)
+    stored = quality.read_quarantine(spark, output_path(spark, odd, "order_facts"))
+    got = {r.reason: r["count"] for r in stored.groupBy("reason").count().collect()}
+    t = Tables(spark, odd)
+    lines = t.distinct("order_items")
+    orphans = lines.join(t.orders, "order_id", "left_anti").count()
+    assert orphans and got["orphan_order"] == orphans and set(got) <= {"orphan_order", "unknown_product", "bad_quantity"}
