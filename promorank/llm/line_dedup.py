@@ -26,21 +26,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promorank.llm.corpus import corpus_table, settle, small_table, whole_text
-from promorank.llm.wordcodes import PLACES, SHINGLE, WordCodes, mixed, sequences
+from promorank.llm.wordcodes import PLACES, SHINGLE, mixed, sequences, word_codes, words_at
 
-#: Texts are worked through in chunks of about so many words.
-CHUNK = 1_000_000
+#: Texts are worked through in chunks of about so many bytes.
+CHUNK_BYTES = 3 << 20
 #: A shingle counts as frequent if at least one in so many is this one.
 FREQUENT = 200_000
-PARITY_BITS = 128
 
 
 class LineChunk:
-    """The words of many lines in one array, and the shingles of each line."""
-
-    def __init__(self, keys: list, numbers: list, sizes: list, parts: list):
-        self.keys, self.numbers = np.array(keys, np.int64), np.array(numbers, np.int32)
-        self.sizes, self.words = np.array(sizes), np.concatenate(parts)
+    """The words of all lines of some texts in one array; lines without words are left out."""
+
+    def __init__(self, keys: list[int], texts: list[bytes]):
+        data = np.frombuffer(b"\n".join(texts), np.uint8)
+        self.words, starts = words_at(data)
+        per_line = np.bincount(np.searchsorted(np.flatnonzero(data == 10), starts))
+        lines = np.flatnonzero(per_line)
+        self.sizes = per_line[lines]
+        counts = np.array([t.count(b"\n") + 1 for t in texts])
+        firsts = np.cumsum(counts) - counts
+        text = np.searchsorted(firsts, lines, side="right") - 1
+        self.keys, self.numbers = np.array(keys, np.int64)[text], (lines - firsts[text]).astype(np.int32)
 
     def shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """Line index and code of every shingle; repeats within a line are left in."""
@@ -58,23 +64,20 @@ class LineChunk:
 
 
 def line_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[LineChunk]:
-    """The lines with words of ``doc_id, body`` rows."""
-    codes, keys, numbers, sizes, parts, total = WordCodes(), [], [], [], [], 0
+    """The lines of ``doc_id, body`` rows, chunk by chunk; chunks without words are left out."""
+    keys, texts, total = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for number, line in enumerate(text.as_py().split(b"\n")):
-                words = codes.of(line)
-                if len(words):
-                    keys.append(key)
-                    numbers.append(number)
-                    sizes.append(len(words))
-                    parts.append(words)
-                    total += len(words)
-            if total >= CHUNK:
-                yield LineChunk(keys, numbers, sizes, parts)
-                keys, numbers, sizes, parts, total = [], [], [], [], 0
-    if parts:
-        yield LineChunk(keys, numbers, sizes, parts)
+            keys.append(key)
+            texts.append(text.as_py())
+            total += len(texts[-1])
+            if total >= CHUNK_BYTES:
+                chunk = LineChunk(keys, texts)
+                keys, texts, total = [], [], 0
+                if len(chunk.words):
+                    yield chunk
+    if texts and len((chunk := LineChunk(keys, texts)).words):
+        yield chunk
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -94,6 +97,15 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     return frequent.sort_values(["n", "code"])["code"].to_numpy(np.int64).view(np.uint64)
 
 
+def rarity_order(line: np.ndarray, code: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Sort shingles by line; within a line come those of rank 0 by code, then the frequent ones by rank."""
+    if line.max(initial=0) >= 1 << 21:
+        return np.lexsort((code, rank, line))
+    # One number holds it all, which sorts several times faster than three keys.
+    within = np.where(rank > 0, rank.astype(np.uint64) + np.uint64(1 << 42), code >> np.uint64(22))
+    return np.argsort((line.astype(np.uint64) << np.uint64(43)) | within)
+
+
 def describe_lines(texts: DataFrame) -> DataFrame:
     """Per line with words ``doc_id, line, set_key, size, parity0, parity1`` and its ``prefix``.
 
@@ -110,7 +122,7 @@ def describe_lines(texts: DataFrame) -> DataFrame:
             if len(known):
                 at = np.minimum(np.searchsorted(known, code), len(known) - 1)
                 rank = np.where(known[at] == code, ranks[at], 0)
-            order = np.lexsort((code, rank, line))
+            order = rarity_order(line, code, rank)
             line, code = line[order], code[order]
             new = np.append(True, (line[1:] != line[:-1]) | (code[1:] != code[:-1]))
             line, code = line[new], code[new]
@@ -160,9 +172,8 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = WordCodes()
         for lines in batches:
-            yield pd.Series([line_set(codes.of(line)).tobytes() for line in lines], dtype=object)
+            yield pd.Series([line_set(word_codes(line)).tobytes() for line in lines], dtype=object)
 
     @F.pandas_udf("boolean")
     def match(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -197,9 +208,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null").select("doc_id", whole_text("text").cast("binary").alias("body"))
     lines = settle(describe_lines(texts))
-    firsts = settle(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line")).alias("at")))
+    firsts = (lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line", "size", "parity0", "parity1")).alias("x"))
+              .select("set_key", F.struct("x.doc_id", "x.line").alias("at"), "x.size", "x.parity0", "x.parity1"))
+    firsts = settle(firsts)
 
-    shingles = lines.select("set_key", "size", "parity0", "parity1", F.posexplode("prefix").alias("place", "shingle"))
+    # Only what finds shared shingles is dealt out; few are shared, and only those get the rest.
+    shingles = lines.select("set_key", F.posexplode("prefix").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     shared = (shingles.withColumn("low", F.min("set_key").over(same)).withColumn("high", F.max("set_key").over(same))
               .filter("low != high").drop("low", "high"))
@@ -214,7 +228,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              .filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y")))
     near = near.unionByName(verified(pairs.select("y.set_key", "y.at", F.col("x.at").alias("match")), texts))
 
-    return (lines.select("doc_id", "line", "set_key").join(firsts, "set_key").join(near, "set_key", "left")
+    return (lines.select("doc_id", "line", "set_key").join(firsts.select("set_key", "at"), "set_key").join(near, "set_key", "left")
             .withColumn("match", F.when(F.col("at") < F.struct("doc_id", "line"), F.col("at")).otherwise(F.col("match")))
             .filter("match is not null").select("doc_id", "line", "match"))
 
