@@ -11,20 +11,24 @@ from promorank.llm.corpus import settle
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``root``, the smallest identifier that can be reached, of all ids in ``a`` and ``b``.
 
-    Roots travel along the links, and every identifier then takes over the root of
-    its root, so chains halve in each round. Links may be repeated; none give no rows.
+    Roots travel along the links, and from the second round on every identifier also
+    takes over the root of its root, so long chains halve in each round. Links may be
+    repeated; none give no rows.
     """
     pairs = links.select("a", "b")
     both = settle(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     known = settle(both.groupBy(F.col("a").alias("doc_id")).agg(F.min(F.least("a", "b")).alias("root")))
+    jump = False
     while True:
         near = (both.join(known, both["a"] == known["doc_id"]).groupBy(F.col("b").alias("doc_id"))
                 .agg(F.min("root").alias("near")))
         nearer = (known.join(near, "doc_id")
                   .select("doc_id", F.col("root").alias("old"), F.least("root", "near").alias("root")))
-        above = nearer.select(F.col("doc_id").alias("above"), F.col("root").alias("top"))
-        moved = settle(nearer.join(above, F.col("root") == F.col("above"))
-                       .select("doc_id", F.col("top").alias("root"), (F.col("old") != F.col("top")).alias("changed")))
-        known = moved.select("doc_id", "root")
+        if jump:
+            above = nearer.select(F.col("doc_id").alias("above"), F.col("root").alias("top"))
+            nearer = (nearer.join(above, F.col("root") == F.col("above"))
+                      .select("doc_id", "old", F.col("top").alias("root")))
+        moved = settle(nearer.withColumn("changed", F.col("old") != F.col("root")))
+        known, jump = moved.select("doc_id", "root"), True
         if moved.filter("changed").isEmpty():
             return known

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from promorank.llm.components import connected_components
 from promorank.llm.corpus import corpus_table, settle, small_table, whole_text
-from promorank.llm.wordcodes import PLACES, WordCodes, mixed, odd_numbers, shingle_set
+from promorank.llm.wordcodes import PLACES, mixed, odd_numbers, shingle_set, word_codes
 
 #: Linked documents share at least this percentage of the shingles that either has.
 PERCENT = 75
@@ -33,9 +33,10 @@ BANDS, ROWS = 40, 5
 FACTORS = (odd_numbers(BANDS * ROWS, seed=7) >> np.uint64(31)).astype(np.uint32) | np.uint32(1)
 SHIFTS = (odd_numbers(BANDS * ROWS, seed=8) >> np.uint64(32)).astype(np.uint32)
 SKETCH_WORDS = 8
-#: Sketches of linked documents differ in about 85 of 512 bits, and practically never in more than this.
-SKETCH_LIMIT = 140
-ROUNDS = 3
+#: Sketches of documents with a similarity of 0.75 differ in 83 of 512 bits, give or take 10, and
+#: those of more similar ones in fewer. Only one pair in 100,000 differs in more than this.
+SKETCH_LIMIT = 126
+ROUNDS = 2
 
 
 def minhash_samples(shingles: np.ndarray) -> np.ndarray:
@@ -67,11 +68,10 @@ def set_key(shingles: np.ndarray) -> bytes:
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands, sketch`` of every document; without words the last two are null."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
         for batch in batches:
             rows = []
             for key, text in zip(batch["doc_id"], batch["body"]):
-                shingles = shingle_set(codes.of(text))
+                shingles = shingle_set(word_codes(text))
                 samples = minhash_samples(shingles) if len(shingles) else None
                 rows.append((key, len(shingles), set_key(shingles),
                              None if samples is None else band_codes(samples),
@@ -86,9 +86,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and its sorted shingles as packed 64-bit numbers."""
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = WordCodes()
         for texts in batches:
-            yield pd.Series([shingle_set(codes.of(t)).tobytes() for t in texts], dtype=object)
+            yield pd.Series([shingle_set(word_codes(t)).tobytes() for t in texts], dtype=object)
 
     return docs.select("doc_id", packed(whole_text("text").cast("binary")).alias("shingles"))
 
@@ -120,10 +119,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(linked("one", "other")).select("a", "b"))
 
 
-def link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+def link_members(members: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``root`` of the documents that are linked with others.
 
-    ``members`` has a row per document and band that it shares: ``band, doc_id, n_shingles, sketch``.
+    ``members`` has a row per document and band that it shares: ``band, doc_id,
+    n_shingles, sketch``; ``bands`` has all bands of a document.
     """
     links = roots = None
     for turn in range(ROUNDS + 1):
@@ -140,15 +140,25 @@ def link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
         if turn < ROUNDS:
             pairs = apart.filter(may_be_alike("x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         else:
-            pairs = (apart.select("y.*").alias("y").join(labelled.alias("z"), "band")
-                     .filter((F.col("y.root") != F.col("z.root")) & may_be_alike("y", "z"))
-                     .select(F.col("y.doc_id").alias("a"), F.col("z.doc_id").alias("b")))
+            pairs = pairs_apart(settle(apart.select("y.*")), labelled, bands)
         found = confirmed(pairs, sets)
         links = settle(found if links is None else links.unionByName(found))
         roots = connected_components(links)
     return roots
 
 
+def pairs_apart(apart: DataFrame, labelled: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs of a document that is still ``apart`` in a band with all others there, each pair in one band only."""
+    others = labelled.join(apart.select("band").distinct(), "band", "left_semi")
+    left, right = (rows.join(bands, "doc_id").withColumn("place", F.array_position("bands", F.col("band")))
+                   for rows in (apart, others))
+    seen_before = F.exists(F.slice(F.arrays_zip(F.col("y.bands").alias("y"), F.col("z.bands").alias("z")),
+                                   F.lit(1), (F.col("y.place") - 1).cast("int")), lambda b: b["y"] == b["z"])
+    return (left.alias("y").join(right.alias("z"), "band")
+            .filter((F.col("y.root") != F.col("z.root")) & may_be_alike("y", "z") & ~seen_before)
+            .select(F.col("y.doc_id").alias("a"), F.col("z.doc_id").alias("b")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` and ``kept`` of every document.
 
@@ -167,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = settle(rows.join(crowded, "band").join(first.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     wanted = small_table(settle(members.select("doc_id").distinct()), most=200_000)
     sets = settle(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id")))
-    roots = link_members(members, sets)
+    roots = link_members(members, first.select("doc_id", "bands"), sets)
 
     represented = (first.select("set_key", F.col("doc_id").alias("first"))
                    .join(roots.withColumnRenamed("doc_id", "first"), "first", "left")
