@@ -223,12 +223,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct("at", "set_key", "size", "place", "parity0", "parity1")).alias("x"))
     pairs = (members.alias("y").join(earliest, "shingle").filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y")))
     near = settle(verified(pairs.select("y.set_key", "y.at", F.col("x.at").alias("match")), texts))
+    # Two lines may share several shingles; they are paired under the first of them only.
+    before = Window.partitionBy("set_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumn("earlier", F.collect_list("shingle").over(before))
     rest = members.join(near, "set_key", "left_anti")
     pairs = (rest.alias("y").join(members.alias("x"), "shingle")
-             .filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y")))
+             .filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y") & ~F.arrays_overlap("x.earlier", "y.earlier")))
     near = near.unionByName(verified(pairs.select("y.set_key", "y.at", F.col("x.at").alias("match")), texts))
 
-    return (lines.select("doc_id", "line", "set_key").join(firsts.select("set_key", "at"), "set_key").join(near, "set_key", "left")
+    return (lines.select("doc_id", "line", "set_key").join(firsts.select("set_key", "at"), "set_key")
+            .join(near, "set_key", "left")
             .withColumn("match", F.when(F.col("at") < F.struct("doc_id", "line"), F.col("at")).otherwise(F.col("match")))
             .filter("match is not null").select("doc_id", "line", "match"))
 
