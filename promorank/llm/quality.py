@@ -8,7 +8,9 @@ has seen. The curve also takes how far the text shrinks at all: texts that repea
 few words shrink to almost nothing with either dictionary.
 
 The model is fitted on a bounded sample of labelled rows and is a few hundred
-kilobytes; every document is then scored over its whole text.
+kilobytes; every document is then scored over its whole text. Long texts are
+compressed in pieces, because a dictionary only helps until the text has repeats of
+its own to refer to.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from promorank.llm.corpus import corpus_table, whole_text
 
 #: Labelled rows of either class that a fit reads at most, and the longest text among them.
+#: Longer texts are compressed in pieces of that size, so that the curve has seen their like.
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 112_640
@@ -38,14 +41,15 @@ ACCEPT = 0.3
 def compression_signs(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
     """Per text (bad - good) / (bad + good) of the compressed sizes, and the logarithm of their share of the text.
 
-    The first is above 0 where the good dictionary helps more.
+    The first is above 0 where the good dictionary helps more. Sizes are sums over the pieces of a text.
     """
+    cut = [[t[i:i + SAMPLE_BYTES] for i in range(0, max(len(t), 1), SAMPLE_BYTES)] for t in texts]
     sizes = []
     for raw in (good, bad):
         words = zstandard.ZstdCompressionDict(raw)
         words.precompute_compress(level=LEVEL)
         tool = zstandard.ZstdCompressor(dict_data=words, write_dict_id=False, write_content_size=False)
-        sizes.append(np.array([len(tool.compress(t)) for t in texts], dtype=float))
+        sizes.append(np.array([sum(len(tool.compress(p)) for p in pieces) for pieces in cut], dtype=float))
     both = sizes[0] + sizes[1]
     lengths = np.array([len(t) for t in texts], dtype=float)
     return np.column_stack([(sizes[1] - sizes[0]) / both, np.log(both / (2 * lengths + 20))])
