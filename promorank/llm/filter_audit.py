@@ -80,46 +80,56 @@ def same_spans(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray
 
 
 class WordTable:
-    """The distinct words of one text: a sorted array of hashes, each with the span of its first word."""
+    """The distinct words of texts: hashes in order, each with its text and the span of its first word."""
 
     def __init__(self, data: np.ndarray):
         self.data = data
-        self.codes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.owners, self.codes, self.starts, self.sizes = (np.empty(0, t) for t in (int, np.uint64, int, int))
 
-    def insert(self, starts: np.ndarray, sizes: np.ndarray) -> bool:
-        """Add words; False if two different words share a hash, so that the table can't tell them apart."""
+    def insert(self, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bool:
+        """Add words of texts; False if two different words of a text share a hash, so that the table can't be used."""
         codes = np.concatenate([self.codes, span_codes(self.data, starts, sizes)])
-        starts, sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
-        codes, first, back = np.unique(codes, return_index=True, return_inverse=True)
-        again = np.flatnonzero(first[back] != np.arange(len(back)))
-        known = first[back[again]]
-        self.codes, self.starts, self.sizes = codes, starts[first], sizes[first]
-        return same_spans(self.data, starts[again], starts[known], sizes[again], sizes[known])
+        owners, starts, sizes = (np.concatenate(pair) for pair in (
+            (self.owners, owners), (self.starts, starts), (self.sizes, sizes)))
+        order = np.lexsort([codes, owners])
+        owners, codes, starts, sizes = owners[order], codes[order], starts[order], sizes[order]
+        again = np.flatnonzero((codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])) + 1
+        same = same_spans(self.data, starts[again], starts[again - 1], sizes[again], sizes[again - 1])
+        self.owners, self.codes, self.starts, self.sizes = (np.delete(v, again) for v in (owners, codes, starts, sizes))
+        return same
 
 
-def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
-    """Words, distinct words, capitals, code points and symbols of a UTF-8 text."""
-    data = np.frombuffer(text, np.uint8)
+def text_counts(texts: list[bytes]) -> np.ndarray:
+    """A row for every UTF-8 text: words, distinct words, capitals, code points and symbols.
+
+    The texts are read as one, each followed by a line break.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    bounds = np.cumsum([len(t) + 1 for t in texts])
     table, exact, at = WordTable(data), True, 0
-    totals = np.zeros(4, np.int64)
+    totals = np.zeros((len(texts), 4), np.int64)
     while at < len(data):
         end = min(at + PART_BYTES, len(data))
         while end < len(data) and FOLLOWS[data[end]] == WORD:  # every part ends with a whole word or a gap
             ahead = np.flatnonzero(FOLLOWS[data[end:end + PART_BYTES]] == GAP)
-            end = end + int(ahead[0]) if len(ahead) else min(end + PART_BYTES, len(data))
+            end += int(ahead[0]) if len(ahead) else PART_BYTES
         part = data[at:end]
         states = FOLLOWS[part]
         before = np.concatenate([[GAP], states[:-1]])
         events = COUNTED[before, part]
-        totals += [np.count_nonzero(events & kind) for kind in (NEW_WORD, CAPITAL, CODE_POINT, SYMBOL)]
+        first, last = np.searchsorted(bounds, [at, end - 1], side="right")
+        cuts = np.concatenate([[0], bounds[first:last] - at])
+        for column, kind in enumerate((NEW_WORD, CAPITAL, CODE_POINT, SYMBOL)):
+            totals[first:last + 1, column] += np.add.reduceat((events & kind) > 0, cuts, dtype=np.int64)
         starts = np.flatnonzero(events & NEW_WORD)
         if len(starts) and exact:
             ends = np.flatnonzero((before == WORD) & (states == GAP))
             ends = np.append(ends, len(part)) if states[-1] == WORD else ends
-            exact = table.insert(starts + at, ends - starts)
+            exact = table.insert(np.searchsorted(bounds, starts + at, side="right"), starts + at, ends - starts)
         at = end
-    words, capitals, code_points, symbols = totals.tolist()
-    return words, len(table.codes) if exact else len(set(text.split())), capitals, code_points, symbols
+    words, capitals, code_points, symbols = totals.T
+    distinct = np.bincount(table.owners, minlength=len(texts)) if exact else [len(set(t.split())) for t in texts]
+    return np.column_stack([words, distinct, capitals, code_points - 1, symbols])
 
 
 COUNT_SCHEMA = "words long, distinct_words long, capitals long, code_points long, symbols long"
@@ -132,7 +142,9 @@ def counted_text(text: Column) -> Column:
     @F.pandas_udf(COUNT_SCHEMA)
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([text_counts(t) for t in texts], columns=names)
+            ends = np.cumsum([len(t) for t in texts]) // PART_BYTES  # as many texts at once as make up a part
+            rows = [text_counts(list(group)) for _, group in texts.groupby(ends)]
+            yield pd.DataFrame(np.concatenate(rows) if rows else [], columns=names)
 
     return count(text)
 
