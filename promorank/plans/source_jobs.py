@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from promorank.functions.columns import midnight
 from promorank.plans.warehouse import output_path
 from promorank.sources import quality
+from promorank.sources.arrivals import FactStore, arrival_dates, arrived_on
 from promorank.sources.tables import Tables
 
+#: Everything that arrived before this date is loaded as one batch, and each later day as one.
+FIRST_DAILY_BATCH = dt.date(2026, 1, 26)
 INTEGRITY_TABLES = ["customers", "products", "offers", "store_orders", "order_items", "impressions",
                     "redemptions"]
 
@@ -61,6 +64,24 @@ def load_event_facts_job(spark: SparkSession, root: str, first: dt.date | None =
     return quality.read_clean(spark, path, quality.EVENT_FACT_COLUMNS, "event_date")
 
 
+def fact_store(spark: SparkSession, root: str, first: dt.date = FIRST_DAILY_BATCH) -> FactStore:
+    """The facts that ``incremental_fact_load_job`` has stored."""
+    return FactStore(spark, output_path(spark, root, f"arrived_facts_from_{first}"))
+
+
+def incremental_fact_load_job(spark: SparkSession, root: str, first: dt.date = FIRST_DAILY_BATCH,
+                              last: dt.date | None = None) -> DataFrame:
+    """Load what has arrived, batch by batch, up to ``last``; return the ledger of all batches.
+
+    Finished batches are skipped, so a later call goes on where this one ended or stopped.
+    """
+    t, store = Tables(spark, root), fact_store(spark, root, first)
+    for batch, received in arrival_dates(t, first).items():
+        if last is None or batch <= last:
+            store.load(t, batch, arrived_on(batch, first), received)
+    return store.ledger()
+
+
 def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """How many order lines and events ingestion would reject, per reason and day."""
     t = Tables(spark, root)
@@ -156,3 +177,32 @@ SELECT 'order_items' AS source, reason, day, count(*) AS rows FROM l WHERE reaso
 UNION ALL
 SELECT source, reason, day, count(*) AS rows FROM e WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+INCREMENTAL_FACT_LOAD_SQL = f"""
+WITH a AS (SELECT DATE '{FIRST_DAILY_BATCH}' - 1 AS d),
+o AS (SELECT DISTINCT order_id, CAST(order_timestamp AS DATE) AS day, greatest(CAST(created_at AS DATE), a.d) AS b
+      FROM store_orders, a),
+l AS (SELECT DISTINCT li.order_item_id AS id, greatest(CAST(li.created_at AS DATE), a.d) AS b, o.b AS known, o.day,
+             li.quantity > 0 AND p.product_id IS NOT NULL AS good
+      FROM a, order_items li LEFT JOIN o USING (order_id)
+      LEFT JOIN (SELECT DISTINCT product_id FROM products) p ON p.product_id = li.product_id),
+e AS (SELECT DISTINCT 'impressions' AS source, impression_id AS id, greatest(CAST(created_at AS DATE), a.d) AS b,
+             CAST(shown_timestamp AS DATE) AS day, customer_id, offer_id FROM impressions, a
+      UNION ALL
+      SELECT DISTINCT 'redemptions', redemption_id, greatest(CAST(created_at AS DATE), a.d),
+             CAST(redeemed_timestamp AS DATE), customer_id, offer_id FROM redemptions, a),
+g AS (SELECT source, id, b, day, customer_id IN (SELECT customer_id FROM customers)
+             AND offer_id IN (SELECT offer_id FROM offers) AS good FROM e),
+batches AS (SELECT b FROM o UNION SELECT b FROM l UNION SELECT b FROM e)
+SELECT 'order_items' AS source, b AS batch_date, (SELECT count(*) FROM l WHERE l.b = batches.b) AS received,
+       (SELECT count(*) FROM l WHERE good AND greatest(l.b, known) = batches.b AND known IS NOT NULL) AS added,
+       (SELECT count(*) FROM l WHERE l.b <= batches.b AND (known IS NULL OR known > batches.b)) AS waiting,
+       (SELECT count(DISTINCT day) FROM l WHERE good AND greatest(l.b, known) = batches.b AND known IS NOT NULL)
+         AS days_touched
+FROM batches
+UNION ALL
+SELECT s.source, batches.b, (SELECT count(*) FROM g WHERE g.source = s.source AND g.b = batches.b),
+       (SELECT count(*) FROM g WHERE good AND g.source = s.source AND g.b = batches.b), 0,
+       (SELECT count(DISTINCT day) FROM g WHERE good AND g.source = s.source AND g.b = batches.b)
+FROM batches, (VALUES ('impressions'), ('redemptions')) s(source)
+"""

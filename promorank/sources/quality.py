@@ -103,16 +103,21 @@ def classify_events(impressions: DataFrame, redemptions: DataFrame, customers: D
 EVENT_FACT_COLUMNS = ["kind", "event_id", "customer_id", "offer_id", "event_time", "event_date", "channel"]
 
 
-def write_classified(df: DataFrame, path: str, day_col: str, days_only: bool = False) -> None:
+def write_classified(df: DataFrame, path: str, day_col: str, days_only: bool = False,
+                     waiting: str | None = None) -> None:
     """Write clean and quarantined rows in one pass, partitioned by quality and day.
 
     The rows are rebalanced on (quality, day) before the write: adaptive
     execution splits a day holding a large share of the rows over several
     tasks and merges small days, so each day gets a few files of the advisory
     size instead of one file per task per day, and no task owns a hot day. With
-    ``days_only`` just the days among the rows are replaced, otherwise everything.
+    ``days_only`` just the days among the rows are replaced, otherwise everything. Rows
+    with the reason ``waiting`` are set apart from quarantine.
     """
-    (df.withColumn("quality", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    quality = F.when(F.col("reason").isNull(), "clean")
+    if waiting:
+        quality = quality.when(F.col("reason") == waiting, "waiting")
+    (df.withColumn("quality", quality.otherwise("quarantine"))
      .hint("rebalance", "quality", day_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if days_only else "static")
      .partitionBy("quality", day_col).parquet(path))
