@@ -20,11 +20,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from promorank.plans import (daily_run, feature_jobs, monitoring_jobs, promotion_jobs, ranking_jobs,
-                             report_jobs, rule_jobs, source_jobs, stream_jobs)
+                             report_jobs, rule_jobs, source_jobs, stream_jobs, training_jobs)
 from promorank.session import SESSION_DEFAULTS, ensure_checkpoint_dir
 
 MODULES = [feature_jobs, ranking_jobs, daily_run, monitoring_jobs, promotion_jobs, report_jobs, rule_jobs, source_jobs,
-           stream_jobs]
+           stream_jobs, training_jobs]
 
 
 def find_job(name: str):

@@ -139,12 +139,13 @@ def training_matrix(t: Tables, day: dt.date, settings: Settings = DEFAULT,
 
 
 def train_and_store(spark: SparkSession, root: str, day: dt.date, settings: Settings = DEFAULT,
-                    snapshots: tuple | None = None) -> dict | None:
+                    snapshots: tuple | None = None, t: Tables | None = None) -> dict | None:
     """Fit both rankers for ``day``, store the selected one, and return the fit summary.
 
-    ``snapshots`` optionally holds the date's stored (customer, offer) feature tables.
+    ``snapshots`` optionally holds the date's stored (customer, offer) feature tables, and
+    ``t`` other tables than those at ``root``.
     """
-    t = Tables(spark, root)
+    t = t or Tables(spark, root)
     cached: list = []
     matrix = training_matrix(t, day, settings, cached, snapshots).persist()
     try:

@@ -13,8 +13,10 @@ that stopped midway is simply run again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,26 +72,32 @@ class FactStore:
         if self.is_finished(batch):
             return
         waiting_before = self.ledger().filter("source = 'order_items'").agg(F.max_by("waiting", "batch_date")).first()[0] or 0
-        headers = t.orders.filter(arrived).dropDuplicates(["order_id"]).select(*HEADER_COLUMNS)
-        headers.write.mode("overwrite").parquet(self._part("orders", batch))
-        self._load_lines(t, batch, arrived)
-        events = quality.classify_events(t.impressions.filter(arrived), t.redemptions.filter(arrived), t.customers, t.offers)
-        quality.write_classified(events, self._part("events", batch), "event_date")
 
-        lines = self._counts("order_lines", batch, F.lit("order_items"), "order_date")
-        happened = self._counts("events", batch, F.concat("kind", F.lit("s")), "event_date")
+        def load_events() -> None:
+            events = quality.classify_events(t.impressions.filter(arrived), t.redemptions.filter(arrived), t.customers,
+                                             t.offers)
+            quality.write_classified(events, self._part("events", batch), "event_date")
+
+        with ThreadPoolExecutor(2) as pool:  # neither needs the other, and most batches are small
+            here = inheritable_thread_target(self.spark)
+            for step in [pool.submit(here(load_events)), pool.submit(here(lambda: self._load_lines(t, batch, arrived)))]:
+                step.result()
+        stored = self._counts(batch)
         # Every line of the batch is stored once; what else is stored had waited.
-        rows, added, days, new_waiting = lines.get("order_items", (0, 0, 0, 0))
+        rows, _, _, new_waiting = stored.get("order_items", (0, 0, 0, 0))
         released = rows - received.get("order_items", 0)
-        done = [("order_items", received.get("order_items", 0), added, waiting_before + new_waiting - released, days)]
-        for source in ("impressions", "redemptions"):
-            _, added, days, _ = happened.get(source, (0, 0, 0, 0))
-            done.append((source, received.get(source, 0), added, 0, days))
+        waiting = {"order_items": waiting_before + new_waiting - released}
+        done = []
+        for source in ("order_items", "impressions", "redemptions"):
+            _, added, days, _ = stored.get(source, (0, 0, 0, 0))
+            done.append((source, received.get(source, 0), added, waiting.get(source, 0), days))
         ledger = self.spark.createDataFrame(done, "source string, received long, added long, waiting long, days_touched long")
         write_partition(ledger.coalesce(1), f"{self.path}/ledger", "batch_date", batch)
 
     def _load_lines(self, t: Tables, batch: dt.date, arrived: Column) -> None:
         """Judge the new lines whose order is known, and the waiting ones whose order is new."""
+        headers = t.orders.filter(arrived).dropDuplicates(["order_id"]).select(*HEADER_COLUMNS)
+        headers.write.mode("overwrite").parquet(self._part("orders", batch))
         new = t.items.filter(arrived).select(*LINE_COLUMNS)
         low, high = new.agg(F.min("order_id"), F.max("order_id")).first()
         known = self._stored("orders").filter((F.col("batch_date") <= F.lit(batch)) & F.col("order_id").between(low, high))
@@ -103,13 +111,19 @@ class FactStore:
         quality.write_classified(reduce(DataFrame.unionByName, judged), self._part("order_lines", batch), "order_date",
                                  waiting="orphan_order")
 
-    def _counts(self, name: str, batch: dt.date, source: Column, day_col: str) -> dict[str, tuple]:
+    def _counts(self, batch: dt.date) -> dict[str, tuple]:
         """Per source what a batch has stored: all rows, clean ones, their days, and waiting ones."""
-        if not path_exists(self.spark, f"{self._part(name, batch)}/quality=*"):
+        parts = []
+        for name, source, day in (("order_lines", F.lit("order_items"), "order_date"),
+                                  ("events", F.concat("kind", F.lit("s")), "event_date")):
+            if path_exists(self.spark, f"{self._part(name, batch)}/quality=*"):
+                parts.append(self.spark.read.parquet(self._part(name, batch))
+                             .select(source.alias("source"), "quality", F.col(day).cast("date").alias("day")))
+        if not parts:
             return {}
         clean = F.col("quality") == "clean"
-        found = (self.spark.read.parquet(self._part(name, batch)).groupBy(source.alias("source"))
-                 .agg(F.count(F.lit(1)), F.count_if(clean), F.count_distinct(F.when(clean, F.col(day_col))),
+        found = (reduce(DataFrame.unionByName, parts).groupBy("source")
+                 .agg(F.count(F.lit(1)), F.count_if(clean), F.count_distinct(F.when(clean, F.col("day"))),
                       F.count_if(F.col("quality") == "waiting")))
         return {r[0]: tuple(r[1:]) for r in found.collect()}
 
@@ -117,10 +131,11 @@ class FactStore:
 def arrival_dates(t: Tables, first: dt.date) -> dict[dt.date, dict[str, int]]:
     """How many distinct rows of each source arrived on each date; all before ``first`` count for the day before it."""
     day = F.greatest(F.to_date("created_at"), F.lit(first - dt.timedelta(days=1)))
+    ids = [getattr(t, name).select(F.lit(name).alias("source"), day.alias("day"), F.col(key).alias("id"))
+           for name, key in SOURCES.items()]
     found: dict[dt.date, dict[str, int]] = {}
-    for name, key in SOURCES.items():
-        for row in getattr(t, name).groupBy(day.alias("day")).agg(F.count_distinct(key).alias("n")).collect():
-            found.setdefault(row.day, {})[name] = row.n
+    for row in reduce(DataFrame.unionByName, ids).groupBy("source", "day").agg(F.count_distinct("id").alias("n")).collect():
+        found.setdefault(row.day, {})[row.source] = row.n
     return dict(sorted(found.items()))
 
 

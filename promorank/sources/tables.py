@@ -63,6 +63,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("train_rows", L), ("validation_rows", L), ("fit_seconds", D)),
 }
 
+SCHEMAS["next_offers"] = SCHEMAS["offers"]
+
 # Source tables whose identical repeats are collapsed by their id before use.
 EVENT_KEYS = {
     "order_items": ["order_item_id"],
@@ -108,6 +110,17 @@ class Tables:
         return df.dropDuplicates(keys) if keys else df
 
 
+class AnnouncedTables(Tables):
+    """Source tables in which announced offers are added to ``offers`` or replace those with the same id."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        given = super().__getattr__(name)
+        if name != "offers":
+            return given
+        announced = super().__getattr__("next_offers")
+        return given.join(announced.select("offer_id"), "offer_id", "left_anti").unionByName(announced)
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
