@@ -64,16 +64,18 @@ def token_grants(leaves: DataFrame, plan: MixPlan) -> DataFrame:
     """The tokens granted to every leaf, from ``domain, lang, source, supply``.
 
     Siblings are filled in the order of capacity per weight. Each is either full,
-    or shares what is left with all that come after it, by weight.
+    or shares what is left with all that come after it, by weight. A weight of 0 on any
+    level takes a leaf out, so no other node counts on its tokens.
     """
     leaves = leaves.withColumn("capacity", F.col("supply").cast("double") * plan.max_epochs)
     budget = F.lit(float(plan.budget)) if plan.budget is not None else F.sum("supply").cast("double")
     above, path = leaves.agg(budget.alias("grant")), []
+    for level in LEVELS:
+        leaves = leaves.filter(named(F.col(level), plan.weights.get(level, {}), 1.0).cast("double") > 0)
     for level in LEVELS:
         parent, path = path, [*path, level]
         nodes = (leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
-                 .withColumn("weight", named(F.col(level), plan.weights.get(level, {}), 1.0).cast("double"))
-                 .filter("weight > 0"))
+                 .withColumn("weight", named(F.col(level), plan.weights.get(level, {}), 1.0).cast("double")))
         nodes = nodes.join(above, parent) if parent else nodes.join(F.broadcast(above))
         siblings = Window.partitionBy(*parent or [F.lit(0)])
         filling = siblings.orderBy(F.col("capacity") / F.col("weight"), level)

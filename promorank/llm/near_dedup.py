@@ -165,12 +165,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents are linked if their shingle sets have a similarity of at least 0.75;
     ``component_id`` is the smallest document that can be reached over links, and only
     that one is kept. Texts under five words are one shingle. Null and empty texts
-    have none and are linked with nothing. Further columns are ignored.
+    have none and are linked with nothing. Rows without a doc_id belong to the documents with
+    the same shingles; if none of those has one, their component is null and they are kept.
+    Rows repeated with one doc_id share its group. Further columns are ignored.
     """
     sketches = settle(sketch_documents(docs))
     first = (sketches.filter("n_shingles > 0").groupBy("set_key")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "bands")).alias("first")))
-    first = settle(first.select("set_key", "first.*"))
+             .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "n_shingles", "sketch", "bands")).alias("first")))
+    first = settle(first.select("set_key", *[f"first.{c}" for c in ("doc_id", "n_shingles", "sketch", "bands")]))
 
     rows = first.select("doc_id", F.explode("bands").alias("band"))
     crowded = rows.groupBy("band").count().filter("count > 1").select("band")
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(represented, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

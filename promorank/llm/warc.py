@@ -14,7 +14,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 import zstandard
 from pyspark import TaskContext
@@ -33,8 +33,8 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, start long, length long"
 
 
-def warc_record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record; a revisit leaves the payload to the response it refers to."""
+def warc_record(page: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """One WARC/1.1 record; a revisit leaves the payload to the response it refers to. A page without id is ``None``."""
     kind = "response" if refers_to is None else "revisit"
     body = payload if refers_to is None else b""
     head = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page}>"), ("WARC-Target-URI", url),
@@ -149,38 +149,47 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null texts are empty. Each task
     writes one bundle under a name of its own attempt, and only bundles named in the
-    index count, so a repeated task leaves nothing half written in the result. An
-    empty table gives an empty index.
+    index count, so a repeated task leaves nothing half written in the result. Rows
+    with a null or repeated page_id get a record each. An empty table gives an empty index.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         writer = BundleWriter(f"{folder}/pages-{task.partitionId():05d}-{task.taskAttemptId()}.warc.zst")
         for batch in batches:
-            places = [(row.page_id, *writer.add(warc_record(
-                row.page_id, row.url, row.payload, row.digest,
-                None if pd.isna(row.refers_to) else int(row.refers_to)))) for row in batch.itertuples(index=False)]
-            yield pd.DataFrame(places, columns=["page_id", "bundle", "frame", "start", "length"])
+            rows = zip(*(batch[c] for c in columns))
+            places = [writer.add(warc_record(*(value.as_py() for value in row))) for row in rows]
+            bundle, frame, start, length = zip(*places) if places else ((),) * 4
+            yield pa.record_batch([batch["page_id"], pa.array(bundle, pa.string()), pa.array(frame, pa.int32()),
+                                   pa.array(start, pa.int64()), pa.array(length, pa.int64())],
+                                  names=["page_id", "bundle", "frame", "start", "length"])
         writer.close()
 
-    return settle(mark_revisits(pages).mapInPandas(write, INDEX))
+    columns = ["page_id", "url", "payload", "digest", "refers_to"]
+    return settle(mark_revisits(pages).select(*columns).mapInArrow(write, INDEX))
 
 
 def read_archives(index: DataFrame) -> DataFrame:
     """Every record of the bundles named in an index, read back from the files.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
-    ``payload_bytes`` and ``content`` (empty for revisits). Frames are read one by one.
+    ``payload_bytes`` and ``content`` (empty for revisits). Frames are read one by one, by many tasks.
     """
-    frames = index.select("bundle", "frame").distinct()
+    # The table of frames is tiny but stands for all archives, so its size must not decide the number of tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.select("bundle", "frame").distinct().repartition(tasks, "bundle", "frame")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bundle, wanted in batch.groupby("bundle")["frame"]:
+            wanted: dict[str, list[int]] = {}
+            for row in batch.to_pylist():
+                wanted.setdefault(row["bundle"], []).append(row["frame"])
+            for bundle, numbers in wanted.items():
                 store, path = store_of(bundle)
                 with store.open_input_file(path) as file:
                     places = read_seek_table(file)
-                    for frame in sorted(wanted):
-                        yield pd.DataFrame(records(read_frame(file, *places[frame])), columns=names)
+                    for frame in sorted(numbers):
+                        columns = zip(*records(read_frame(file, *places[frame])))
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     def records(data: bytes) -> Iterator[tuple]:
         at = 0
@@ -191,12 +200,14 @@ def read_archives(index: DataFrame) -> DataFrame:
                    refers_to and page_of(refers_to), head["WARC-Payload-Digest"].removeprefix("sha1:"),
                    int(head["WARC-Payload-Length"]), content)
 
-    def page_of(name: str) -> int:
-        return int(name.removeprefix("<urn:page:").removesuffix(">"))
+    def page_of(name: str) -> int | None:
+        page = name.removeprefix("<urn:page:").removesuffix(">")
+        return None if page == "None" else int(page)
 
     names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "content"]
-    return frames.mapInPandas(read, "page_id long, url string, record_type string, refers_to long, "
-                                    "payload_digest string, payload_bytes long, content binary")
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    return frames.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, "
+                                   "payload_digest string, payload_bytes long, content binary")
 
 
 def archived_pages_job(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,17 @@ def test_archives_return_every_page(spark, tmp_path):
     assert read_archives(write_archives(table.limit(0), str(tmp_path / "none"))).count() == 0
 
 
+def test_archives_keep_large_and_missing_ids(spark, tmp_path):
+    long = "<p>made up</p>" * 100
+    pages = [(2**60 + 3, "a", long, 1), (2**60 + 1, "b", long, 1), (None, "c", "short", 1), (None, "d", long, 1),
+             (7, "e", "twice", 1), (7, "e", "twice", 1)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, frame int").withColumn("digest", F.lit("x"))
+    found = read_archives(write_archives(table, str(tmp_path / "bundles"))).collect()
+    assert sorted((r.url, r.page_id, r.record_type, r.refers_to) for r in found) == [
+        ("a", 2**60 + 3, "response", None), ("b", 2**60 + 1, "revisit", 2**60 + 3), ("c", None, "response", None),
+        ("d", None, "response", None), ("e", 7, "response", None), ("e", 7, "response", None)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("score", F.lit(1))
     for name, stage in corpus_pipeline.STAGES:
