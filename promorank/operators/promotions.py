@@ -80,16 +80,18 @@ def promotion_roi(offers: DataFrame, products: DataFrame, lines: DataFrame, orde
 def bought_together(lines: DataFrame, partners: int = 10, least: int = 5) -> DataFrame:
     """For each product the products most often in the same basket relative to chance.
 
-    ``lines``: order_id and product_id of each line sold. A basket is a short list, so
-    its pairs are formed in place, without joining the lines to themselves.
+    ``lines``: order_id and product_id of each line sold. Pairs are formed from each basket's
+    list, without joining the lines to themselves: first a row per product with those after
+    it, then a row per pair, so even a huge basket never has all its pairs in one row.
     """
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
     alone = baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = F.flatten(F.transform("items", lambda a, i: F.transform(
-        F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    both = (baskets.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b")
+    others = F.slice("items", F.col("pos") + 2, F.size("items"))
+    both = (baskets.select("items", F.posexplode("items").alias("pos", "a"))
+            .select("a", F.explode(others).alias("b")).groupBy("a", "b")
             .agg(F.count(F.lit(1)).alias("baskets_together")).filter(F.col("baskets_together") >= least))
-    lift = F.round(F.col("baskets_together") * F.col("total") / (F.col("n_a") * F.col("n_b")), 6)
+    # As doubles, since the products of such counts can outgrow 64 bits.
+    lift = F.round(F.col("baskets_together") * F.col("total").cast("double") / (F.col("n_a").cast("double") * F.col("n_b")), 6)
     rated = (both.join(alone.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a")
              .join(alone.select(F.col("product_id").alias("b"), F.col("n").alias("n_b")), "b")
              .join(F.broadcast(baskets.agg(F.count(F.lit(1)).alias("total")))).withColumn("lift", lift))
