@@ -9,18 +9,21 @@ alike. What is left is confirmed on the full sets of both documents.
 
 Equal sets are represented by their smallest document. In a crowded band each
 member is first compared with one other member, over a few rounds with different
-ones; only members that are still apart from the rest are then compared with all.
-So large groups of copies need about as many comparisons as they have members.
+ones, which joins most copies. Where members are still apart, as documents are that
+share a long passage and little else, they are told apart by what they do not have in
+common (see ``pairs_apart``). So large groups need about as many comparisons as they
+have members, whether they are alike or not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promorank.llm.components import connected_components
@@ -37,6 +40,10 @@ SKETCH_WORDS = 8
 #: those of more similar ones in fewer. Only one pair in 100,000 differs in more than this.
 SKETCH_LIMIT = 126
 ROUNDS = 2
+#: Members of groups up to this size are compared pair by pair.
+FEW = 16
+#: So many members of a larger group are looked at to see what its members have in common.
+MODELS = 15
 
 
 def minhash_samples(shingles: np.ndarray) -> np.ndarray:
@@ -119,11 +126,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(linked("one", "other")).select("a", "b"))
 
 
-def link_members(members: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
+def link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``root`` of the documents that are linked with others.
 
-    ``members`` has a row per document and band that it shares: ``band, doc_id,
-    n_shingles, sketch``; ``bands`` has all bands of a document.
+    ``members`` has a row per document and band that it shares: ``band, doc_id, n_shingles, sketch``.
     """
     links = roots = None
     for turn in range(ROUNDS + 1):
@@ -132,31 +138,102 @@ def link_members(members: DataFrame, bands: DataFrame, sets: DataFrame) -> DataF
         else:
             labelled = (members.join(roots, "doc_id", "left")
                         .withColumn("root", F.coalesce("root", "doc_id")))
-        # The first to be compared with are the smallest documents, which copies are often made from.
-        order = F.xxhash64(F.lit(turn), "band", "doc_id") if turn else F.col("doc_id")
-        chosen = labelled.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), "doc_id", "root", "n_shingles", "sketch")).alias("x"))
-        apart = labelled.alias("y").join(chosen, "band").filter(F.col("x.root") != F.col("y.root"))
         if turn < ROUNDS:
-            pairs = apart.filter(may_be_alike("x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+            # The first to be compared with are the smallest documents, which copies are often made from.
+            order = F.xxhash64(F.lit(turn), "band", "doc_id") if turn else F.col("doc_id")
+            chosen = labelled.groupBy("band").agg(
+                F.min(F.struct(order.alias("order"), "doc_id", "root", "n_shingles", "sketch")).alias("x"))
+            pairs = (labelled.alias("y").join(chosen, "band")
+                     .filter((F.col("x.root") != F.col("y.root")) & may_be_alike("x", "y"))
+                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
         else:
-            pairs = pairs_apart(settle(apart.select("y.*")), labelled, bands)
+            pairs = pairs_apart(labelled, sets)
         found = confirmed(pairs, sets)
         links = settle(found if links is None else links.unionByName(found))
         roots = connected_components(links)
     return roots
 
 
-def pairs_apart(apart: DataFrame, labelled: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs of a document that is still ``apart`` in a band with all others there, each pair in one band only."""
-    others = labelled.join(apart.select("band").distinct(), "band", "left_semi")
-    left, right = (rows.join(bands, "doc_id").withColumn("place", F.array_position("bands", F.col("band")))
-                   for rows in (apart, others))
-    seen_before = F.exists(F.slice(F.arrays_zip(F.col("y.bands").alias("y"), F.col("z.bands").alias("z")),
-                                   F.lit(1), (F.col("y.place") - 1).cast("int")), lambda b: b["y"] == b["z"])
-    return (left.alias("y").join(right.alias("z"), "band")
-            .filter((F.col("y.root") != F.col("z.root")) & may_be_alike("y", "z") & ~seen_before)
-            .select(F.col("y.doc_id").alias("a"), F.col("z.doc_id").alias("b")))
+def pairs_apart(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents with a band in common that can be linked but have different roots.
+
+    Small groups give all their pairs. In a larger one every set is described by how it
+    differs from what the group has in common. Two documents can then be linked only if
+    both differ little, and then each is linked with the one that differs least, or if
+    they share some of their differences. Those that do form new, smaller groups, which
+    are treated in the same way.
+    """
+    about = settle(labelled.select("doc_id", "root", "n_shingles", "sketch").dropDuplicates(["doc_id"]))
+    groups, found = labelled.select(F.col("band").alias("group"), "doc_id"), []
+    while True:
+        rows = groups.join(about, "doc_id")
+        apart = (rows.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("least"),
+                                           F.max("root").alias("most"))
+                 .filter("least != most").select("group", "size"))
+        rows = settle(rows.join(apart, "group"))
+        few = rows.filter(F.col("size") <= FEW)
+        found.append(few.alias("y").join(few.alias("z"), "group")
+                     .filter((F.col("y.doc_id") < F.col("z.doc_id")) & (F.col("y.root") != F.col("z.root"))
+                             & may_be_alike("y", "z"))
+                     .select(F.col("y.doc_id").alias("a"), F.col("z.doc_id").alias("b")))
+        many = rows.filter(F.col("size") > FEW).select("group", "doc_id", "root")
+        if many.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        nearest, groups = split_groups(many, sets)
+        found.append(nearest)
+
+
+def split_groups(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of members that differ little from their group, and ``group, doc_id`` of those that share differences.
+
+    With D the shingles in which a set x differs from a fixed one, two sets are linked
+    exactly if excess(x) + excess(y) <= 2 * (100 + PERCENT) * |D(x) and D(y)|, where
+    excess(x) = (100 + PERCENT) * |D(x)| - (100 - PERCENT) * |x|. That holds for any fixed
+    set, so looking at a few members is enough to choose one.
+    """
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lists = []
+            for own, common in zip(batch["shingles"], batch["common"]):
+                own = np.frombuffer(own, np.uint64)
+                different = np.setxor1d(own, np.frombuffer(common, np.uint64), assume_unique=True)
+                lists.append(((100 + PERCENT) * len(different) - (100 - PERCENT) * len(own), different.view(np.int64)))
+            yield batch[["group", "doc_id", "root"]].assign(excess=[e for e, _ in lists], differing=[d for _, d in lists])
+
+    @F.pandas_udf("binary")
+    def in_common(groups: pd.Series) -> pd.Series:
+        return groups.map(held_by_most)
+
+    order = Window.partitionBy("group").orderBy(F.xxhash64("group", "doc_id"), "doc_id")
+    models = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= MODELS)
+    common = (models.join(sets, "doc_id").groupBy("group").agg(F.collect_list("shingles").alias("sets"))
+              .select("group", in_common("sets").alias("common")))
+    rows = settle(members.join(common, "group").join(sets, "doc_id").select("group", "doc_id", "root", "shingles", "common")
+                  .mapInPandas(differ, "group long, doc_id long, root long, excess long, differing array<long>"))
+    nearest = rows.groupBy("group").agg(F.min(F.struct("excess", "doc_id", "root")).alias("nearest"))
+    both = F.col("excess") + F.col("nearest.excess")
+    rows = rows.join(nearest, "group").withColumn("both", both)
+    pairs = (rows.filter((F.col("both") <= 0) & (F.col("root") != F.col("nearest.root")))
+             .select(F.col("nearest.doc_id").alias("a"), F.col("doc_id").alias("b")))
+
+    # A document shares at least so many differences with any other that it is linked with, so
+    # one of the rarest is among them if as many of the commonest, less one, are left out.
+    least = F.greatest(F.lit(1), F.ceil(F.col("both") / (2 * (100 + PERCENT))))
+    single = settle(rows.select("group", "doc_id", least.alias("least"), F.explode("differing").alias("shingle")))
+    shared = single.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    own = Window.partitionBy("group", "doc_id")
+    groups = (single.join(shared, ["group", "shingle"])
+              .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+              .withColumn("shared", F.count(F.lit(1)).over(own))
+              .filter("place <= shared - least + 1")
+              .select(F.xxhash64("group", "shingle").alias("group"), "doc_id"))
+    return pairs, groups
+
+
+def held_by_most(sets: np.ndarray) -> bytes:
+    """The shingles that more than half of a few packed sets hold."""
+    shingles, holders = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in sets]), return_counts=True)
+    return shingles[2 * holders > len(sets)].tobytes()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -179,7 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = settle(rows.join(crowded, "band").join(first.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     wanted = small_table(settle(members.select("doc_id").distinct()), most=200_000)
     sets = settle(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id")))
-    roots = link_members(members, first.select("doc_id", "bands"), sets)
+    roots = link_members(members, sets)
 
     represented = (first.select("set_key", F.col("doc_id").alias("first"))
                    .join(roots.withColumnRenamed("doc_id", "first"), "first", "left")
