@@ -40,8 +40,8 @@ SKETCH_WORDS = 8
 #: those of more similar ones in fewer. Only one pair in 100,000 differs in more than this.
 SKETCH_LIMIT = 126
 ROUNDS = 2
-#: Members of groups up to this size are compared pair by pair.
-FEW = 16
+#: Where no more members than this are apart from the main part of their group, they are compared with all of it.
+FEW = 64
 #: So many members of a larger group are looked at to see what its members have in common.
 MODELS = 15
 
@@ -157,8 +157,9 @@ def link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
 def pairs_apart(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that connect all documents with a band in common that can be linked but have different roots.
 
-    Small groups give all their pairs. In a larger one every set is described by how it
-    differs from what the group has in common. Two documents can then be linked only if
+    Where only a few members are apart from the rest of a group, they are compared with all
+    others. Where many are, every set is described by how it differs from what the group
+    has in common. Two documents can then be linked only if
     both differ little, and then each is linked with the one that differs least, or if
     they share some of their differences. Those that do form new, smaller groups, which
     are treated in the same way.
@@ -167,16 +168,16 @@ def pairs_apart(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     groups, found = labelled.select(F.col("band").alias("group"), "doc_id"), []
     while True:
         rows = groups.join(about, "doc_id")
-        apart = (rows.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("least"),
-                                           F.max("root").alias("most"))
-                 .filter("least != most").select("group", "size"))
-        rows = settle(rows.join(apart, "group"))
-        few = rows.filter(F.col("size") <= FEW)
-        found.append(few.alias("y").join(few.alias("z"), "group")
-                     .filter((F.col("y.doc_id") < F.col("z.doc_id")) & (F.col("y.root") != F.col("z.root"))
-                             & may_be_alike("y", "z"))
+        main = (rows.groupBy("group", "root").agg(F.count(F.lit(1)).alias("size"))
+                .groupBy("group").agg(F.sum("size").alias("all"), F.max(F.struct("size", "root")).alias("main"))
+                .select("group", (F.col("all") - F.col("main.size")).alias("apart"), F.col("main.root").alias("main"))
+                .filter("apart > 0"))
+        rows = settle(rows.join(main, "group"))
+        few = rows.filter(F.col("apart") <= FEW)
+        found.append(few.filter("root != main").alias("y").join(few.alias("z"), "group")
+                     .filter((F.col("y.root") != F.col("z.root")) & may_be_alike("y", "z"))
                      .select(F.col("y.doc_id").alias("a"), F.col("z.doc_id").alias("b")))
-        many = rows.filter(F.col("size") > FEW).select("group", "doc_id", "root")
+        many = rows.filter(F.col("apart") > FEW).select("group", "doc_id", "root")
         if many.isEmpty():
             return reduce(DataFrame.unionByName, found)
         nearest, groups = split_groups(many, sets)
