@@ -28,6 +28,13 @@ def recommendations_of(scores: DataFrame, day: dt.date, n: int = 10) -> DataFram
     return rank_within_customer(rows, n)
 
 
+def rank_within_date(scores: DataFrame, n: int) -> DataFrame:
+    """The top-n recommendations of every run date, identical repeats counted once."""
+    w = Window.partitionBy("run_date", "customer_id").orderBy(F.col("score").desc(), F.col("offer_id"))
+    return (scores.dropDuplicates(["run_date", "customer_id", "offer_id"])
+            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n))
+
+
 def strategy_mix(scores: DataFrame, n: int = 10) -> DataFrame:
     """Per run date and retrieval strategy: candidates, top-``n`` recommendations and their shares.
 

@@ -88,6 +88,18 @@ def score_signal_auc_job(spark: SparkSession, root: str, day: dt.date | None = N
     return evaluation.score_signal_auc(spark, t.offer_scores, t.redemptions, day)
 
 
+def metric_intervals_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """How far the ranking metrics of every run date could differ by chance."""
+    t = Tables(spark, root)
+    return evaluation.metric_intervals(t.offer_scores, t.redemptions, k)
+
+
+def score_calibration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Redemption probabilities for ranking scores, learned from all past runs."""
+    t = Tables(spark, root)
+    return evaluation.score_calibration(t.offer_scores, t.redemptions)
+
+
 def drift_snapshot(t: Tables, day: dt.date) -> list[DataFrame]:
     """The monitored customer features for one date, as order and line parts (never joined)."""
     o = customer_order_features(t.customers, t.orders, day)
