@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promorank.session import work_dir
 from promorank.sources.tables import load_table, table_path
-from promorank.streaming import counters
+from promorank.streaming import assembly, counters
 
 
 def _state_dir(spark: SparkSession, key: str, job: str) -> str:
@@ -40,3 +40,12 @@ def funnel_stream_job(spark: SparkSession, root: str, impressions_landing: str |
     red = redemptions_landing or table_path(root, "redemptions")
     return counters.funnel_stream(spark, imp, red, _state_dir(spark, imp + "|" + red, "funnel-stream"),
                                   files_per_trigger)
+
+
+def order_assembly_stream_job(spark: SparkSession, root: str, headers_landing: str | None = None,
+                              lines_landing: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Whole orders from headers and lines landing in their folders, with what each order still lacks."""
+    headers = headers_landing or table_path(root, "store_orders")
+    lines = lines_landing or table_path(root, "order_items")
+    return assembly.order_assembly_stream(
+        spark, headers, lines, _state_dir(spark, headers + "|" + lines, "order-assembly-stream"), files_per_trigger)
