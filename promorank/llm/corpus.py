@@ -29,6 +29,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.select(*(F.col(f"`{c}`").alias(c) for c in df.columns)).checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``settle``, but kept as compressed columns: for tables of many short rows, which take far less room so."""
+    path = work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table(df: DataFrame, most: int = 50_000) -> DataFrame:
     """Mark a settled table for broadcast if it has at most so many rows; else joins shuffle it."""
     return F.broadcast(df) if df.count() <= most else df

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promorank.llm.corpus import corpus_table, settle, small_table, whole_text
+from promorank.llm.corpus import corpus_table, settle, small_table, stored, whole_text
 from promorank.llm.wordcodes import PLACES, SHINGLE, mixed, sequences, word_codes, words_at
 
 #: Texts are worked through in chunks of about so many bytes.
@@ -165,7 +165,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``pairs`` has ``set_key`` and ``at`` of the later line, and ``match``: places are (doc_id, line).
     """
-    pairs = settle(pairs.distinct())
+    pairs = stored(pairs.distinct())
     places = pairs.select("at").union(pairs.select("match")).distinct()
     wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
     wanted = small_table(settle(wanted), most=200_000)
@@ -207,17 +207,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     nothing. Documents without an identifier are left alone.
     """
     texts = docs.filter("doc_id is not null").select("doc_id", whole_text("text").cast("binary").alias("body"))
-    lines = settle(describe_lines(texts))
+    lines = stored(describe_lines(texts))
     firsts = (lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line", "size", "parity0", "parity1")).alias("x"))
               .select("set_key", F.struct("x.doc_id", "x.line").alias("at"), "x.size", "x.parity0", "x.parity1"))
-    firsts = settle(firsts)
+    firsts = stored(firsts)
 
     # Only what finds shared shingles is dealt out; few are shared, and only those get the rest.
     shingles = lines.select("set_key", F.posexplode("prefix").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     shared = (shingles.withColumn("low", F.min("set_key").over(same)).withColumn("high", F.max("set_key").over(same))
               .filter("low != high").drop("low", "high"))
-    members = settle(shared.dropDuplicates(["shingle", "set_key"]).join(firsts, "set_key"))
+    members = stored(shared.dropDuplicates(["shingle", "set_key"]).join(firsts, "set_key"))
 
     earliest = members.groupBy("shingle").agg(
         F.min(F.struct("at", "set_key", "size", "place", "parity0", "parity1")).alias("x"))
