@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promorank.functions.columns import midnight
+from promorank.functions.joins import in_even_parts
 
 
 def purchase_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -19,12 +20,13 @@ def purchase_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
     missing are dropped. The line table is joined to its orders first and the
     repeats are collapsed on (order_id, order_item_id) afterwards: the join's
     hash partitioning on ``order_id`` already co-locates copies, so the
-    de-duplication needs no shuffle of its own. The catalog is a bounded
+    de-duplication needs no shuffle of its own. Many lines are dealt out to as
+    many more tasks, so that none holds more of them in memory. The catalog is a bounded
     dimension that Spark broadcasts when its measured size allows.
     """
     o = orders.select("order_id", *[c for c in order_cols if c != "order_id"])
     p = products.select("product_id", *[c for c in product_cols if c != "product_id"])
-    return (items.join(o, "order_id")
+    return (in_even_parts(items, "order_id").join(o, "order_id")
             .dropDuplicates(["order_id", "order_item_id"])
             .join(p, "product_id"))
 
