@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promorank.functions.joins import in_even_parts
 
 REQUIRED = {
     "customers": ["business_name", "business_type", "business_subtype", "card_number", "card_issue_date",
@@ -69,7 +70,7 @@ def classify_order_lines(items: DataFrame, orders: DataFrame, products: DataFram
     o = orders.select("order_id", "customer_id", F.to_date("order_timestamp").alias("order_date"),
                       F.lit(True).alias("_order"))
     p = products.select("product_id", F.lit(True).alias("_product"))
-    j = (items.join(o, "order_id", "left").dropDuplicates(["order_id", "order_item_id"])
+    j = (in_even_parts(items, "order_id").join(o, "order_id", "left").dropDuplicates(["order_id", "order_item_id"])
          .join(p, "product_id", "left"))
     reason = (F.when(F.col("_order").isNull(), "orphan_order")
               .when(F.col("_product").isNull(), "unknown_product")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promorank.functions import joins
 from promorank.operators.relations import purchase_lines
+from promorank.sources.quality import classify_order_lines
 
 
 @pytest.fixture()
@@ -39,5 +40,11 @@ def test_purchase_lines_stay_small_per_task(spark, small_tasks, sales):
     assert largest_task(lines) < 1000
 
 
+def test_classified_lines_stay_small_per_task(spark, small_tasks, sales):
+    lines = classify_order_lines(*sales)
+    assert lines.count() == lines.filter("reason is null").count() == 20_000
+    assert largest_task(lines) < 1000
+
+
 def test_small_tables_are_not_dealt_out(spark, sales):
     assert joins.in_even_parts(sales[0], "order_id") is sales[0]
