@@ -91,7 +91,7 @@ def classify_events(impressions: DataFrame, redemptions: DataFrame, customers: D
                              "customer_id", "offer_id", F.col("shown_timestamp").alias("event_time"), "channel")
     red = redemptions.select(F.lit("redemption").alias("kind"), F.col("redemption_id").alias("event_id"),
                              "customer_id", "offer_id", F.col("redeemed_timestamp").alias("event_time"), "channel")
-    ev = imp.unionByName(red).dropDuplicates(["kind", "event_id"])
+    ev = in_even_parts(imp.unionByName(red), "kind", "event_id").dropDuplicates(["kind", "event_id"])
     c = customers.select("customer_id", F.lit(True).alias("_customer"))
     o = offers.select("offer_id", F.lit(True).alias("_offer"))
     j = ev.join(c, "customer_id", "left").join(o, "offer_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promorank.functions import joins
 from promorank.operators.relations import purchase_lines
-from promorank.sources.quality import classify_order_lines
+from promorank.sources.quality import classify_events, classify_order_lines
 
 
 @pytest.fixture()
@@ -46,5 +46,18 @@ def test_classified_lines_stay_small_per_task(spark, small_tasks, sales):
     assert largest_task(lines) < 1000
 
 
+def test_classified_events_stay_small_per_task(spark, small_tasks):
+    shown = spark.range(20_000).select(
+        F.col("id").alias("impression_id"), (F.col("id") % 90).alias("customer_id"), (F.col("id") % 7).alias("offer_id"),
+        F.lit(dt.datetime(2026, 1, 5)).alias("shown_timestamp"), F.lit("app").alias("channel"))
+    used = shown.filter("impression_id < 100").withColumnsRenamed(
+        {"impression_id": "redemption_id", "shown_timestamp": "redeemed_timestamp"})
+    customers = spark.range(90).select(F.col("id").alias("customer_id"))
+    offers = spark.range(7).select(F.col("id").alias("offer_id"))
+    events = classify_events(shown.unionByName(shown.limit(50)), used, customers, offers)
+    assert events.count() == 20_100
+    assert largest_task(events) < 1000
+
+
 def test_small_tables_are_not_dealt_out(spark, sales):
     assert joins.in_even_parts(sales[0], "order_id") is sales[0]
