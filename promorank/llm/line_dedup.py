@@ -17,7 +17,8 @@ with all earlier ones. Large groups of copies thus need few comparisons each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,13 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promorank.llm.corpus import corpus_table, settle, small_table, stored, whole_text
+from promorank.llm.corpus import corpus_table, settle, stored, stored_meanwhile, whole_text
 from promorank.llm.wordcodes import PLACES, SHINGLE, mixed, sequences, word_codes, words_at
 
 #: Texts are worked through in chunks of about so many bytes.
 CHUNK_BYTES = 3 << 20
 #: A shingle counts as frequent if at least one in so many is this one.
 FREQUENT = 200_000
+#: Shingles are compared in so many rounds, each of which has only its own share of them on disk.
+ROUNDS = 2
+#: The largest bitmap of places, in bits: 16 MB.
+MOST_BITS = 1 << 27
 
 
 class LineChunk:
@@ -160,15 +165,41 @@ def may_match(a: str, b: str) -> Column:
             & (7 * (rest + before) >= 3 * sizes) & (7 * differing <= sizes))
 
 
+def place_filter(places: DataFrame) -> Callable[..., Column]:
+    """A test whether a ``doc_id``, or a ``doc_id`` and ``line``, may be among ``places``; some others pass too.
+
+    ``places`` has one column of (doc_id, line). The filter is a bitmap of bounded size
+    that goes to all tasks. The more places there are, the more others pass.
+    """
+    size = min(max(1 << 16, 1 << (32 * places.count()).bit_length()), MOST_BITS)
+
+    def bit(*columns: str | Column) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(size))
+
+    place = F.col(places.columns[0])
+    doc, line = place["doc_id"], place["line"]
+    words = (places.select(bit(doc).alias("bit")).union(places.select(bit(doc, line)))
+             .groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(size >> 6, np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = places.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def is_set(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return lambda *columns: is_set(bit(*columns))
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Per later line ``set_key`` the earliest line (``match``) of the pairs whose full sets match.
 
     ``pairs`` has ``set_key`` and ``at`` of the later line, and ``match``: places are (doc_id, line).
     """
     pairs = stored(pairs.distinct())
-    places = pairs.select("at").union(pairs.select("match")).distinct()
-    wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
-    wanted = small_table(settle(wanted), most=200_000)
+    holds = place_filter(pairs.select("at").union(pairs.select("match")))
 
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -179,9 +210,11 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def match(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series([similar(a, b) for a, b in zip(first, second)], dtype=bool)
 
-    lines = (texts.join(wanted, "doc_id")
-             .select("doc_id", F.split(F.col("body").cast("string"), "\n").alias("text"), F.explode("lines").alias("line"))
-             .select(F.struct("doc_id", "line").alias("at"), F.col("text")[F.col("line")].cast("binary").alias("text")))
+    # Lines are picked where their texts are read, so no texts are sent about.
+    lines = (texts.filter(holds("doc_id"))
+             .select("doc_id", F.posexplode(F.split(F.col("body").cast("string"), "\n")).alias("line", "text"))
+             .filter(holds("doc_id", "line"))
+             .select(F.struct("doc_id", "line").alias("at"), F.col("text").cast("binary").alias("text")))
     sets = settle(lines.select("at", packed("text").alias("shingles")))
     return (pairs.join(sets, "at")
             .join(sets.select(F.col("at").alias("match"), F.col("shingles").alias("other")), "match")
@@ -198,6 +231,16 @@ def similar(first: bytes, second: bytes) -> bool:
     return 4 * common >= 3 * (len(x) + len(y) - common)
 
 
+def in_rounds(step: Callable[[Callable[[DataFrame], DataFrame]], DataFrame]) -> DataFrame:
+    """What ``step`` makes of all shingles, a share of them after the other.
+
+    ``step`` gets a function that leaves a table only the rows of the share. What it
+    shuffles is on disk for one share at a time.
+    """
+    return reduce(DataFrame.unionByName, [
+        stored(step(lambda rows, k=k: rows.filter(F.pmod("shingle", F.lit(ROUNDS)) == k))) for k in range(ROUNDS)])
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line, match`` of every line that matches an earlier one.
 
@@ -206,33 +249,45 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     set, or else of a similar one. Lines without words, null and empty texts match
     nothing. Documents without an identifier are left alone.
     """
-    texts = docs.filter("doc_id is not null").select("doc_id", whole_text("text").cast("binary").alias("body"))
-    lines = stored(describe_lines(texts))
-    firsts = (lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line", "size", "parity0", "parity1")).alias("x"))
-              .select("set_key", F.struct("x.doc_id", "x.line").alias("at"), "x.size", "x.parity0", "x.parity1"))
-    firsts = stored(firsts)
-
-    # Only what finds shared shingles is dealt out; few are shared, and only those get the rest.
-    shingles = lines.select("set_key", F.posexplode("prefix").alias("place", "shingle"))
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").cast("binary").alias("body"))
     same = Window.partitionBy("shingle")
-    shared = (shingles.withColumn("low", F.min("set_key").over(same)).withColumn("high", F.max("set_key").over(same))
-              .filter("low != high").drop("low", "high"))
-    members = stored(shared.dropDuplicates(["shingle", "set_key"]).join(firsts, "set_key"))
-
-    earliest = members.groupBy("shingle").agg(
+    with stored_meanwhile(describe_lines(texts)) as described:
+        lines = stored(described.select("doc_id", "line", "set_key"))
+        firsts = stored(described.groupBy("set_key").agg(
+            F.min(F.struct("doc_id", "line", "size", "parity0", "parity1")).alias("x"), F.count(F.lit(1)).alias("copies"))
+            .select("set_key", F.struct("x.doc_id", "x.line").alias("at"), "x.size", "x.parity0", "x.parity1", "copies"))
+        # Only what finds shared shingles is dealt out; few are shared, and only those get the rest.
+        shared = in_rounds(lambda share: (
+            share(described.select("set_key", F.posexplode("prefix").alias("place", "shingle")))
+            .withColumn("low", F.min("set_key").over(same)).withColumn("high", F.max("set_key").over(same))
+            .filter("low != high").select("shingle", "set_key", "place").distinct()))
+    sets = stored(shared.groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("place", "shingle"))).alias("found"))
+                  .join(firsts, "set_key"))
+
+    def members(of: DataFrame, *columns: str | Column) -> DataFrame:
+        return (of.select("*", F.posexplode("found").alias("nth", "x"))
+                .select("x.shingle", "x.place", "set_key", "at", "size", "parity0", "parity1", *columns))
+
+    each = members(sets)
+    earliest = each.groupBy("shingle").agg(
         F.min(F.struct("at", "set_key", "size", "place", "parity0", "parity1")).alias("x"))
-    pairs = (members.alias("y").join(earliest, "shingle").filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y")))
-    near = settle(verified(pairs.select("y.set_key", "y.at", F.col("x.at").alias("match")), texts))
+    pairs = (each.alias("y").join(earliest, "shingle").filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y"))
+             .select("y.set_key", "y.at", F.col("x.at").alias("match")))
+    near = settle(verified(pairs, texts))
+    rest = stored(sets.join(near, "set_key", "left_anti"))
     # Two lines may share several shingles; they are paired under the first of them only.
-    before = Window.partitionBy("set_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    members = members.withColumn("earlier", F.collect_list("shingle").over(before))
-    rest = members.join(near, "set_key", "left_anti")
-    pairs = (rest.alias("y").join(members.alias("x"), "shingle")
-             .filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y") & ~F.arrays_overlap("x.earlier", "y.earlier")))
-    near = near.unionByName(verified(pairs.select("y.set_key", "y.at", F.col("x.at").alias("match")), texts))
-
-    return (lines.select("doc_id", "line", "set_key").join(firsts.select("set_key", "at"), "set_key")
-            .join(near, "set_key", "left")
+    earlier = F.slice("found.shingle", F.lit(1), F.col("nth")).alias("earlier")
+
+    def with_all(share: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return (share(members(rest, earlier)).alias("y").join(share(members(sets, earlier)).alias("x"), "shingle")
+                .filter((F.col("x.at") < F.col("y.at")) & may_match("x", "y")
+                        & ~F.arrays_overlap("x.earlier", "y.earlier"))
+                .select("y.set_key", "y.at", F.col("x.at").alias("match")))
+
+    near = near.unionByName(verified(in_rounds(with_all), texts))
+
+    matches = firsts.filter("copies > 1").select("set_key", "at").join(near, "set_key", "full")
+    return (lines.join(matches, "set_key")
             .withColumn("match", F.when(F.col("at") < F.struct("doc_id", "line"), F.col("at")).otherwise(F.col("match")))
             .filter("match is not null").select("doc_id", "line", "match"))
 
