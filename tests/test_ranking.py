@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -126,3 +127,33 @@ def test_train_and_score_on_tables(spark, sf0001):
     expected = (rk.Tables(spark, sf0001).offer_scores.filter(F.col("run_date") == F.lit(day))
                 .select("customer_id", "offer_id").distinct().count())
     assert len(scores) == expected
+
+
+def test_training_rows_use_all_cores_in_partitions_of_bounded_size():
+    assert ranking.training_partitions(12_000, 12) == 1
+    assert ranking.training_partitions(1_250_000, 12) == 12
+    assert ranking.training_partitions(7_500_000, 12) == 30
+
+
+def test_both_rankers_are_fitted_at_the_same_time(spark, monkeypatch):
+    met = threading.Barrier(2, timeout=60)
+
+    class Meeting:
+        """A pipeline that starts to fit only when the other one does."""
+
+        def __init__(self, pipe):
+            self.pipe = pipe
+
+        def fit(self, data):
+            met.wait()
+            return self.pipe.fit(data)
+
+    for name in ("logistic_pipeline", "boosted_trees_pipeline"):
+        monkeypatch.setattr(ranking, name, lambda *args, make=getattr(ranking, name): Meeting(make(*args)))
+    # Made-up training rows.
+    rows = spark.range(200).select(
+        (F.col("id") % 2).cast("int").alias("label"), F.when(F.col("id") < 160, "train").otherwise("validation").alias("split"),
+        *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(MODEL_FEATURES)])
+    fit = ranking.select_ranker(rows, FAST)
+    assert set(fit["auc"]) == {"logistic", "boosted_trees"}
+    assert (fit["train_rows"], fit["validation_rows"]) == (160, 40)
