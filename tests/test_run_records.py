@@ -7,9 +7,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from promorank.operators import evaluation, lookups
 from promorank.plans import monitoring_jobs, rule_jobs, source_jobs
+from promorank.plans.daily_run import store_drift_report
 from promorank.plans.warehouse import output_path
 from promorank.sources import quality
 from promorank.sources.sinks import RunLog, append_facts
@@ -114,3 +116,19 @@ def test_quarantine_keeps_rejected_rows_with_their_reason(spark, odd):
     lines = t.distinct("order_items")
     orphans = lines.join(t.orders, "order_id", "left_anti").count()
     assert orphans and got["orphan_order"] == orphans and set(got) <= {"orphan_order", "unknown_product", "bad_quantity"}
+
+
+def test_drift_report_is_computed_once_and_read_back(spark, tmp_path):
+    # A made-up report that differs every time it is computed.
+    report = spark.range(5).select(F.col("id").cast("string").alias("feature_name"), F.expr("uuid()").alias("severity"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    stored = store_drift_report(spark, str(tmp_path), DAY, report.mapInArrow(count, report.schema))
+    assert sorted(stored.collect()) == sorted(stored.collect())
+    assert {r.run_date for r in stored.collect()} == {DAY}
+    assert computed.value == 5
