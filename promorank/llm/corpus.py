@@ -11,8 +11,20 @@ from pyspark.sql import functions as F
 from promorank.session import ensure_checkpoint_dir, work_dir
 
 
+#: Python gets rows in batches of about so many bytes. Counted in rows alone, a batch of long texts takes much memory.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the batches that Python gets by their size, unless the session has a limit of its own."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if limit not in spark.conf.getAll:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with the columns it was written with."""
+    bound_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
