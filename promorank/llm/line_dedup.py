@@ -31,6 +31,8 @@ from promorank.llm.wordcodes import PLACES, SHINGLE, mixed, sequences, word_code
 
 #: Texts are worked through in chunks of about so many bytes.
 CHUNK_BYTES = 3 << 20
+#: Describing lines takes about 50 times the memory of their texts, so it gets smaller chunks.
+DESCRIBED_BYTES = 1 << 20
 #: A shingle counts as frequent if at least one in so many is this one.
 FREQUENT = 200_000
 #: Shingles are compared in so many rounds, each of which has only its own share of them on disk.
@@ -68,15 +70,15 @@ class LineChunk:
         return np.concatenate(owners), np.concatenate(found)
 
 
-def line_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[LineChunk]:
-    """The lines of ``doc_id, body`` rows, chunk by chunk; chunks without words are left out."""
+def line_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[LineChunk]:
+    """The lines of ``doc_id, body`` rows, in chunks of about ``size`` bytes; chunks without words are left out."""
     keys, texts, total = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             keys.append(key)
             texts.append(text.as_py())
             total += len(texts[-1])
-            if total >= CHUNK_BYTES:
+            if total >= size:
                 chunk = LineChunk(keys, texts)
                 keys, texts, total = [], [], 0
                 if len(chunk.words):
@@ -121,7 +123,7 @@ def describe_lines(texts: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
-        for chunk in line_chunks(batches):
+        for chunk in line_chunks(batches, DESCRIBED_BYTES):
             line, code = chunk.shingles()
             rank = np.zeros(len(code), np.int64)
             if len(known):
